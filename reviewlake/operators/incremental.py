@@ -48,7 +48,7 @@ def incremental_start(max_dates: DataFrame, today: dt.date | str, lookback_days:
 def pending_reviews(reviews: DataFrame, done: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Reviews whose key has no row at all in ``done`` (null keys never match)."""
     key = key or KEY
-    return reviews.join(done.select(*key), key, "left_anti")
+    return reviews.join(done.select(*key), key, "left_anti").select(*reviews.columns)
 
 
 def filter_isoweek(reviews: DataFrame, week: int, year: int | None = None) -> DataFrame:
