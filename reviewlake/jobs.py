@@ -255,3 +255,110 @@ def refresh_all_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
         TODAY,
         table(spark, tables_dir, "review_pages"),
     )
+
+
+# ---------------------------------------------------------------- reports over the OBT and reviews
+
+from .operators import approx as apx  # noqa: E402
+from .operators import privacy as pii  # noqa: E402
+from .operators import quality as qual  # noqa: E402
+from .operators import reports as rep  # noqa: E402
+
+
+def sentiment_by_country_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.sentiment_by_country_week(obt_rows(spark, tables_dir))
+
+
+def topic_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.topic_share_by_week(obt_rows(spark, tables_dir))
+
+
+def rating_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.rating_by_version(obt_rows(spark, tables_dir))
+
+
+def star_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.star_distribution(table(spark, tables_dir, "reviews"))
+
+
+def top_complaint_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.top_complaint_per_country(obt_rows(spark, tables_dir))
+
+
+def most_negative_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.most_negative_reviews(obt_rows(spark, tables_dir), k=10)
+
+
+def rating_sentiment_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.rating_sentiment_correlation(obt_rows(spark, tables_dir))
+
+
+def daily_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.daily_review_volume(table(spark, tables_dir, "reviews"))
+
+
+def response_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.response_rate_by_product(table(spark, tables_dir, "reviews"))
+
+
+def rolling_sentiment_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.rolling_sentiment_7d(obt_rows(spark, tables_dir))
+
+
+def version_rating_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.version_rating_change(table(spark, tables_dir, "reviews"))
+
+
+def topic_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.topic_cooccurrence(obt_rows(spark, tables_dir))
+
+
+def redact_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pii.redact_pii(table(spark, tables_dir, "reviews"))
+
+
+def pii_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pii.pii_audit(table(spark, tables_dir, "reviews"))
+
+
+def _market_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "markets").select(F.col("country_merge").alias("market"))
+
+
+def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.enrichment_coverage(
+        _market_labels(spark, tables_dir),
+        table(spark, tables_dir, "reviews"),
+        table(spark, tables_dir, "sentiment"),
+        table(spark, tables_dir, "needs"),
+        table(spark, tables_dir, "complaints"),
+    )
+
+
+def orphan_enrichments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores = {n: table(spark, tables_dir, n) for n in ("sentiment", "needs", "complaints")}
+    return qual.orphan_enrichments(scores, table(spark, tables_dir, "reviews"))
+
+
+def duplicate_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tabs = {n: table(spark, tables_dir, n) for n in ("reviews", "sentiment", "needs", "complaints")}
+    return qual.duplicate_keys_report(tabs)
+
+
+def cross_market_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.cross_market_reviews(table(spark, tables_dir, "reviews"))
+
+
+def changed_review_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    winners = pg.latest_records(pg.fetched_records(table(spark, tables_dir, "review_pages")))
+    return qual.changed_review_text(
+        table(spark, tables_dir, "reviews"), winners, table(spark, tables_dir, "sentiment")
+    )
+
+
+def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apx.approx_distinct_reviews(table(spark, tables_dir, "reviews"))
+
+
+def approx_sentiment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apx.approx_sentiment_quantiles(obt_rows(spark, tables_dir))

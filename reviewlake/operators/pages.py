@@ -46,10 +46,9 @@ def latest_page_copies(pages: DataFrame) -> DataFrame:
 
 
 def run_starts(pages: DataFrame) -> DataFrame:
-    """One row per fetch run: its market, start bound and earliest landing time."""
+    """One row per fetch run: its earliest landing time (over every landed copy) and start bound."""
     return pages.groupBy("fetch_id").agg(
         F.min("fetched_at").alias("run_started"),
-        F.max("market").alias("run_market"),
         F.max("start").alias("run_start"),
     )
 
@@ -95,7 +94,8 @@ def page_runs(pages: DataFrame) -> DataFrame:
     """Every latest landed page with ``good``, its run's stop page and run metadata."""
     classified = classify_pages(latest_page_copies(pages))
     stops = run_stop_pages(classified)
-    runs = run_starts(pages)
+    markets = classified.groupBy("fetch_id").agg(F.max("market").alias("run_market"))
+    runs = run_starts(pages).join(markets, "fetch_id", "left")
     return classified.join(stops, "fetch_id", "left").join(runs, "fetch_id", "left")
 
 
