@@ -20,7 +20,7 @@ from .oracle import compare
 def _folders():
     base = data_dir()
     out = [f"{base}/sf0.01"]
-    odd = os.path.join(os.path.dirname(base), "odd")
+    odd = os.path.join(base, "odd")
     if os.path.isdir(odd):
         out.append(odd)
     return out
