@@ -362,3 +362,30 @@ def approx_distinct_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_sentiment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apx.approx_sentiment_quantiles(obt_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- similarity, sampling, learning
+
+from .operators import learning as learn  # noqa: E402
+from .operators import sampling as samp  # noqa: E402
+from .operators import similarity as sim  # noqa: E402
+
+
+def copied_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sim.copied_reviews(table(spark, tables_dir, "reviews"))
+
+
+def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sim.near_duplicate_reviews(table(spark, tables_dir, "reviews"))
+
+
+def sample_reviews_for_labeling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return samp.sample_reviews_for_labeling(table(spark, tables_dir, "reviews"), n=20, seed=7)
+
+
+def learn_sentiment_from_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.learn_sentiment_from_stars(table(spark, tables_dir, "reviews"))
+
+
+def discover_topic_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.discover_topic_labels(table(spark, tables_dir, "reviews"))

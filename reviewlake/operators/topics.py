@@ -61,8 +61,11 @@ class KeywordTopicScorer:
         return share
 
     def score(self, texts: DataFrame, labels: list[str]) -> DataFrame:
-        toks = tokens(F.col("review"))
-        blank = is_blank(F.col("review"))
+        texts = texts.withColumn("__tokens", tokens(F.col("review"))).withColumn(
+            "__blank", is_blank(F.col("review"))
+        )
+        toks = F.col("__tokens")
+        blank = F.col("__blank")
         pairs = F.array(
             *[
                 F.struct(

@@ -126,3 +126,37 @@ def apply_sentiment_updates(store: TableStore, source: DataFrame) -> tuple[DataF
     changed = changed_sentiment_keys(old, source)
     table = store.write(upsert(old, source, KEY), "sentiment", partition_by=["market"])
     return table, changed
+
+
+def enrich_new_keys(
+    store: TableStore,
+    run_dir: str,
+    keys: DataFrame,
+    label_sets: dict[str, list[str]] | None = None,
+    sentiment_scorer: SentimentScorer | None = None,
+    topic_scorer: TopicScorer | None = None,
+    scored_at: dt.datetime | None = None,
+) -> None:
+    """Score sentiment and classify topics for the reviews of ``keys`` (market, id).
+
+    Sentiment is added only for keys without a sentiment row (pending by key
+    alone); topic scores are merged into each label set's table. Each step
+    stages its scores under ``run_dir`` before merging, so it is safe to
+    repeat: a repeated run adds no rows.
+    """
+    reviews = store.read("reviews").join(keys, KEY, "left_semi")
+    sentiment = store.read("sentiment")
+    pending = pending_reviews(reviews.where(F.col("id").isNotNull()), sentiment, KEY)
+    attempts = stage(score_sentiment(pending, sentiment_scorer), f"{run_dir}/sentiment_attempts")
+    ok, failed = split_failed_rows(attempts)
+    stage(failed.select("id", "market", "error"), f"{run_dir}/sentiment_rejects")
+    store.write(upsert(sentiment, ok.select(*SENTIMENT_COLUMNS), KEY), "sentiment", partition_by=["market"])
+    stamp = scored_at or dt.datetime.now().replace(microsecond=0)
+    for table, labels in (label_sets or {}).items():
+        long_scores = classify_topics(reviews.where(F.col("id").isNotNull()), labels, topic_scorer).select(
+            "id", "market", F.lit(table).alias("topic_table"), "label", "score", "error",
+            F.lit(stamp).cast("timestamp_ntz").alias("scored_at"),
+        )
+        staged = stage(long_scores, f"{run_dir}/{table}_scores")
+        pivoted = pivot_topic_scores(staged, labels)
+        store.write(upsert_topics(store.read(table), pivoted), table, partition_by=["market"])
