@@ -389,3 +389,15 @@ def learn_sentiment_from_stars(spark: SparkSession, tables_dir: str) -> DataFram
 
 def discover_topic_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.discover_topic_labels(table(spark, tables_dir, "reviews"))
+
+
+# ---------------------------------------------------------------- model inference
+
+from .operators import inference as infer  # noqa: E402
+
+
+def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment of every distinct stored review from a Python model run in parallel workers."""
+    return infer.score_reviews_with_model(
+        table(spark, tables_dir, "reviews"), infer.LexiconModel, partitions=spark.sparkContext.defaultParallelism
+    )
