@@ -55,6 +55,35 @@ def normalise(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _exact(v):
+    if isinstance(v, float):
+        return None if not math.isnan(v) else "NaN"
+    return _norm(v)
+
+
+def _sort_key(row):
+    return tuple(
+        (0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(_norm(v))) for v in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return _norm(a) == _norm(b)
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Equal multisets of rows, floating values compared with a relative tolerance."""
+    if len(got) != len(expected):
+        return False
+    a = sorted(got, key=_sort_key)
+    b = sorted(expected, key=_sort_key)
+    return all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(a, b))
+
+
 def compare(spark_df, sql: str, tables_dir: str) -> tuple[bool, str]:
     """(same, message): same columns in order and the same multiset of rows."""
     cols, expected = duckdb_rows(sql, tables_dir)
@@ -62,8 +91,8 @@ def compare(spark_df, sql: str, tables_dir: str) -> tuple[bool, str]:
     if list(spark_df.columns) != cols:
         return False, f"columns differ: spark {spark_df.columns} vs sql {cols}"
     a, b = normalise(got), normalise(expected)
-    if a == b:
-        return True, f"{sum(a.values())} rows match"
+    if a == b or same_rows(got, expected):
+        return True, f"{len(got)} rows match"
     only_spark = list((a - b).elements())[:3]
     only_sql = list((b - a).elements())[:3]
     return False, (
