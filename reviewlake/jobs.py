@@ -138,10 +138,9 @@ def incremental_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_fetch_run(pages: DataFrame) -> DataFrame:
     """The run whose counted pages hold a record and whose earliest landing is first."""
-    counted = pg.counted_pages_detail(pages)
+    counted = pg.page_runs(pages).where("counted")
     return (
-        counted.where(F.size("raw_records") > 0)
-        .groupBy("fetch_id")
+        counted.groupBy("fetch_id")
         .agg(F.min("run_started").alias("run_started"))
         .orderBy("run_started", "fetch_id")
         .limit(1)

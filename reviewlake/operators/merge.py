@@ -12,11 +12,14 @@ The source must hold at most one row per key (callers deduplicate first);
 ``check_unique=True`` verifies it with one extra aggregation. Null-key source
 rows are never merged.
 
-Plan shape: the target is joined to the source with a left outer join on the
-key, so when the source is small (one run's batch) Spark broadcasts it and the
-target is never shuffled. Inserts are found with an anti join against the
-target's distinct keys, which aggregates the key columns map-side first so a
-heavily repeated key cannot pile up in one task.
+Plan shape: the source is checkpointed once (reliably, to the session's
+checkpoint folder), so it is computed a single time although both branches
+read it, and Spark knows its true size. The target is joined to it with a
+left outer join on the key: when the source is small (one run's batch) it is
+broadcast under Spark's size threshold and the target is never shuffled.
+Inserts are found with an anti join against the target's distinct keys,
+which aggregates the key columns map-side first so a heavily repeated key
+cannot pile up in one task.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import workspace_root
+
 
 class DuplicateSourceKeyError(ValueError):
     """Raised when a merge source holds a key more than once."""
@@ -50,6 +55,7 @@ def upsert(
     key: Sequence[str] = ("market", "id"),
     *,
     check_unique: bool = False,
+    stage_source: bool = True,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``key``; see the module docstring."""
     key = list(key)
@@ -57,6 +63,9 @@ def upsert(
     if missing:
         raise ValueError(f"key columns {missing} must exist in both target and source")
     source = source.where(_not_null(key))
+    if stage_source:
+        workspace_root(source.sparkSession)
+        source = source.checkpoint(eager=True)
     if check_unique:
         assert_unique_keys(source, key)
 

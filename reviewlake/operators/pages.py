@@ -25,24 +25,41 @@ from ..schemas import REVIEW_COLUMNS, REVIEW_FIELDS
 RECORD_ORDER = ["run_started", "fetch_id", "page", "pos"]
 
 
+def page_facts(pages: DataFrame) -> DataFrame:
+    """Narrow facts of every landed row: status, ``good``, record count and a body hash.
+
+    A page is good when its status is 200 and its body is a JSON object whose
+    ``reviews`` member is a non-empty array. The body itself is left behind,
+    so run bookkeeping shuffles only these few columns.
+    """
+    raw = decode_body(F.col("body"))
+    return pages.where(F.col("fetch_id").isNotNull() & F.col("page").isNotNull()).select(
+        "fetch_id",
+        "page",
+        "fetched_at",
+        "status",
+        "market",
+        "products",
+        "start",
+        F.xxhash64("body").alias("body_hash"),
+        ((F.col("status") == 200) & raw.isNotNull() & (F.size(raw) > 0)).alias("good"),
+        F.coalesce(F.size(raw), F.lit(0)).cast("bigint").alias("n_records"),
+    )
+
+
 def latest_page_copies(pages: DataFrame) -> DataFrame:
-    """One row per landed (fetch_id, page): the copy with the latest ``fetched_at``."""
+    """One row of facts per landed (fetch_id, page): the copy with the latest ``fetched_at``.
+
+    Of copies landed at the same instant, a good one wins, then the one with
+    more records, then the higher status; beyond that the choice is arbitrary
+    but fixed (body hash).
+    """
     latest = F.max(
         F.struct(
-            F.col("fetched_at"),
-            F.col("status"),
-            F.col("body"),
-            F.col("market"),
-            F.col("products"),
-            F.col("start"),
+            "fetched_at", "good", "n_records", "status", "body_hash", "market", "products", "start"
         )
     ).alias("w")
-    return (
-        pages.where(F.col("fetch_id").isNotNull() & F.col("page").isNotNull())
-        .groupBy("fetch_id", "page")
-        .agg(latest)
-        .select("fetch_id", "page", "w.*")
-    )
+    return page_facts(pages).groupBy("fetch_id", "page").agg(latest).select("fetch_id", "page", "w.*")
 
 
 def run_starts(pages: DataFrame) -> DataFrame:
@@ -53,16 +70,6 @@ def run_starts(pages: DataFrame) -> DataFrame:
     )
 
 
-def classify_pages(landed: DataFrame) -> DataFrame:
-    """Add ``good`` (status 200 and a non-empty ``reviews`` array) and the record texts."""
-    return landed.withColumn("raw_records", decode_body(F.col("body"))).withColumn(
-        "good",
-        (F.col("status") == 200)
-        & F.col("raw_records").isNotNull()
-        & (F.size("raw_records") > 0),
-    )
-
-
 def run_stop_pages(classified: DataFrame) -> DataFrame:
     """Per fetch run, the first page it did not consume (a missing number included).
 
@@ -91,18 +98,51 @@ def run_stop_pages(classified: DataFrame) -> DataFrame:
 
 
 def page_runs(pages: DataFrame) -> DataFrame:
-    """Every latest landed page with ``good``, its run's stop page and run metadata."""
-    classified = classify_pages(latest_page_copies(pages))
+    """Facts of every latest landed page with ``counted``, its run's stop page and run metadata.
+
+    The per-page facts feed several joins and aggregations; they are
+    checkpointed once (to the session's checkpoint folder) so the page bodies
+    are decoded a single time, however many branches read the facts.
+    """
+    classified = latest_page_copies(pages).checkpoint(eager=True)
     stops = run_stop_pages(classified)
     markets = classified.groupBy("fetch_id").agg(F.max("market").alias("run_market"))
     runs = run_starts(pages).join(markets, "fetch_id", "left")
-    return classified.join(stops, "fetch_id", "left").join(runs, "fetch_id", "left")
+    out = classified.join(stops, "fetch_id", "left").join(runs, "fetch_id", "left")
+    return out.withColumn(
+        "counted", F.col("good") & (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))
+    )
 
 
 def counted_pages_detail(pages: DataFrame) -> DataFrame:
-    """Pages a run consumed, with their decoded record texts and run metadata."""
-    pr = page_runs(pages)
-    return pr.where(F.col("good") & (F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
+    """Pages a run consumed, with their bodies, decoded record texts and run metadata.
+
+    The counted copies are picked on narrow facts, then their bodies are
+    joined back by (fetch_id, page, body hash): bodies cross a shuffle at
+    most once. Copies with the same body are interchangeable.
+    """
+    counted = page_runs(pages).where("counted").select(
+        "fetch_id",
+        "page",
+        F.col("body_hash").alias("c_body_hash"),
+        "market",
+        "run_started",
+        "run_start",
+        "run_market",
+    )
+    bodies = pages.where(F.col("fetch_id").isNotNull() & F.col("page").isNotNull()).select(
+        "fetch_id", "page", "body", F.xxhash64("body").alias("body_hash")
+    )
+    chosen = bodies.join(
+        counted,
+        (bodies.fetch_id == counted.fetch_id)
+        & (bodies.page == counted.page)
+        & (bodies.body_hash == counted.c_body_hash),
+        "inner",
+    ).select(
+        bodies.fetch_id, bodies.page, "market", "body", "run_started", "run_start", "run_market"
+    )
+    return chosen.dropDuplicates(["fetch_id", "page"]).withColumn("raw_records", decode_body(F.col("body")))
 
 
 def valid_page_prefix(pages: DataFrame) -> DataFrame:
@@ -119,6 +159,10 @@ def valid_page_prefix(pages: DataFrame) -> DataFrame:
     )
 
 
+def has_id(c: Column) -> Column:
+    return c.isNotNull() & (c != "")
+
+
 def flatten_counted(counted: DataFrame) -> DataFrame:
     """One typed row per record of the counted pages, plus the run's ordering columns."""
     exploded = counted.select(
@@ -154,10 +198,6 @@ def flatten_review_pages(pages: DataFrame) -> DataFrame:
     return fetched_records(pages).select("fetch_id", "market", "page", "pos", *REVIEW_FIELDS)
 
 
-def has_id(c: Column) -> Column:
-    return c.isNotNull() & (c != "")
-
-
 def latest_records(records: DataFrame) -> DataFrame:
     """One record per (market, id): the one fetched last (latest run, page, position).
 
@@ -182,17 +222,25 @@ def dedupe_reviews(records: DataFrame) -> DataFrame:
 def ingest_metrics(pages: DataFrame) -> DataFrame:
     """Per fetch run: pages landed, pages consumed, records consumed, records without an id."""
     pr = page_runs(pages)
-    counted = F.col("good") & (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))
-    ids = F.transform("raw_records", lambda r: decode_record(r)["id"])
-    missing = F.when(
-        counted, F.size(F.filter(ids, lambda i: i.isNull() | (i == "")))
-    ).otherwise(0)
-    return pr.groupBy("fetch_id").agg(
+    per_run = pr.groupBy("fetch_id").agg(
         F.max("run_market").alias("market"),
         F.count("page").cast("bigint").alias("landed_pages"),
-        F.count(F.when(counted, 1)).cast("bigint").alias("pages_processed"),
-        F.sum(F.when(counted, F.size("raw_records")).otherwise(0)).cast("bigint").alias("records"),
-        F.sum(missing).cast("bigint").alias("rejected"),
+        F.count(F.when(F.col("counted"), 1)).cast("bigint").alias("pages_processed"),
+        F.sum(F.when(F.col("counted"), F.col("n_records")).otherwise(0)).cast("bigint").alias("records"),
+    )
+    missing = (
+        flatten_counted(counted_pages_detail(pages))
+        .where(~has_id(F.col("id")))
+        .groupBy("fetch_id")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+    return per_run.join(missing, "fetch_id", "left").select(
+        "fetch_id",
+        "market",
+        "landed_pages",
+        "pages_processed",
+        "records",
+        F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
     )
 
 
@@ -231,7 +279,7 @@ def refetch_candidates(pages: DataFrame) -> DataFrame:
             F.max("run_market").alias("market"),
             F.max("stop_page").alias("stop_page"),
             F.count("page").cast("bigint").alias("dropped_pages"),
-            F.sum(F.size("raw_records")).cast("bigint").alias("dropped_records"),
+            F.sum("n_records").cast("bigint").alias("dropped_records"),
         )
     )
     return dropped.join(stop_status, "fetch_id", "left").select(

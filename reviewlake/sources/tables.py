@@ -30,9 +30,27 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def read_input_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with the table's declared schema when known."""
-    return read_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TABLE_SCHEMAS.get(name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    written as one row group is read by one task, and every CPU-heavy step
+    before the first shuffle (JSON decoding, regular expressions) would run
+    serially. Such a scan is redistributed round robin; a scan that already
+    has enough partitions is returned unchanged, as large tables are.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_input_table(
+    spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None
+) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet`` with its declared schema, spread over the cluster."""
+    df = read_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TABLE_SCHEMAS.get(name))
+    return spread(df, min_partitions)
 
 
 class _FileSystem:

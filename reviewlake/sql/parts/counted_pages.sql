@@ -1,18 +1,23 @@
-landed AS (
-  SELECT * FROM review_pages
+facts AS (
+  SELECT *,
+         coalesce(CASE WHEN json_valid(body) THEN
+           status = 200 AND json_type(body) = 'OBJECT'
+           AND json_type(body, '$.reviews') = 'ARRAY'
+           AND json_array_length(body, '$.reviews') > 0 END, false) AS good,
+         coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+           AND json_type(body, '$.reviews') = 'ARRAY' THEN json_array_length(body, '$.reviews') END, 0) AS n_records
+  FROM review_pages
   WHERE fetch_id IS NOT NULL AND page IS NOT NULL
+),
+landed AS (
+  SELECT * FROM facts
   QUALIFY row_number() OVER (
     PARTITION BY fetch_id, page
-    ORDER BY fetched_at DESC NULLS LAST, status DESC NULLS LAST, body DESC NULLS LAST,
-             market DESC NULLS LAST, products DESC NULLS LAST, start DESC NULLS LAST) = 1
+    ORDER BY fetched_at DESC NULLS LAST, good DESC, n_records DESC, status DESC NULLS LAST,
+             body DESC NULLS LAST) = 1
 ),
 classified AS (
-  SELECT *,
-         coalesce(CASE WHEN json_valid(body) THEN
-           status = 200 AND json_type(body) = 'OBJECT'
-           AND json_type(body, '$.reviews') = 'ARRAY'
-           AND json_array_length(body, '$.reviews') > 0 END, false) AS good
-  FROM landed
+  SELECT * FROM landed
 ),
 ranked AS (
   SELECT *,
