@@ -52,7 +52,7 @@ def enrich_sentiment(
     rejects = stage(
         failed.select("id", "market", "error").unionByName(null_ids), f"{run_dir}/sentiment_rejects"
     )
-    merged = upsert(sentiment, ok.select(*SENTIMENT_COLUMNS), KEY)
+    merged = upsert(sentiment, ok.select(*SENTIMENT_COLUMNS), KEY, stage_source=False)
     table = store.write(merged, "sentiment", partition_by=["market"])
     return EnrichResult(table=table, rejects=rejects)
 
@@ -150,7 +150,9 @@ def enrich_new_keys(
     attempts = stage(score_sentiment(pending, sentiment_scorer), f"{run_dir}/sentiment_attempts")
     ok, failed = split_failed_rows(attempts)
     stage(failed.select("id", "market", "error"), f"{run_dir}/sentiment_rejects")
-    store.write(upsert(sentiment, ok.select(*SENTIMENT_COLUMNS), KEY), "sentiment", partition_by=["market"])
+    store.write(
+        upsert(sentiment, ok.select(*SENTIMENT_COLUMNS), KEY, stage_source=False), "sentiment", partition_by=["market"]
+    )
     stamp = scored_at or dt.datetime.now().replace(microsecond=0)
     for table, labels in (label_sets or {}).items():
         long_scores = classify_topics(reviews.where(F.col("id").isNotNull()), labels, topic_scorer).select(

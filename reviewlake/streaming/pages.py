@@ -85,7 +85,7 @@ class PageStreamState:
 
     def save_winners(self, changed: DataFrame) -> DataFrame:
         stored = self.winners()
-        new = changed if stored is None else upsert(stored, changed, KEY)
+        new = changed if stored is None else upsert(stored, changed, KEY, stage_source=False)
         return self.store.write(new, "key_winners")
 
 
@@ -116,13 +116,16 @@ class PageStreamJob:
         """Upsert the changed winners into ``reviews``; returns the keys newly inserted."""
         before = self.store.read("reviews")
         source = changed.select(*REVIEW_COLUMNS)
-        self.store.write(upsert(before, source, KEY).select(*REVIEW_COLUMNS), "reviews", partition_by=["market"])
+        merged = upsert(before, source, KEY, stage_source=False)
+        self.store.write(merged.select(*REVIEW_COLUMNS), "reviews", partition_by=["market"])
         return source.select(*KEY).join(before.select(*KEY), KEY, "left_anti")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.state.record_landing(batch, batch_id)
         changed = self.state.changed_winners(batch)
         changed = self.store.write(changed, "batch_changes")
+        if changed.isEmpty():
+            return
         previous = self.state.winners()
         if self.maintain_reviews:
             inserted = self.merge_reviews(changed, batch_id)
@@ -181,7 +184,7 @@ def daily_counts_updater(table: str = "daily_review_counts"):
         touched = delta.join(current, ["market", "day"], "left").select(
             "market", "day", (F.coalesce(F.col("reviews"), F.lit(0)) + F.col("d")).cast("bigint").alias("reviews")
         )
-        merged = upsert(current, touched, ["market", "day"]).where(F.col("reviews") > 0)
+        merged = upsert(current, touched, ["market", "day"], stage_source=False).where(F.col("reviews") > 0)
         store.write(merged.select("market", "day", "reviews"), table)
 
     return update

@@ -53,7 +53,7 @@ class SentimentStreamJob:
         ok, failed = split_failed_rows(attempts)
         stage(failed.select("id", "market", "error"), f"{run}/rejects")
         new_retry = pending.join(failed.select(*KEY), KEY, "left_semi").select("market", "id", "review")
-        merged = upsert(sentiment, ok.select(*SENTIMENT_COLUMNS), KEY)
+        merged = upsert(sentiment, ok.select(*SENTIMENT_COLUMNS), KEY, stage_source=False)
         self.store.write(merged.select(*SENTIMENT_COLUMNS), "sentiment", partition_by=["market"])
         self.store.write(new_retry, "sentiment_retry")
 
