@@ -76,9 +76,10 @@ class LexiconSentimentScorer:
     """Lexicon baseline: score = sum(w) / (4 * hits), magnitude = sum(|w|) / 4.
 
     Both are 0 when no word of the text is in the lexicon. Tokens are
-    lower-cased runs of letters. Runs entirely as native Spark operators: the
-    tokens are exploded, joined to the broadcast lexicon and summed per key;
-    the input is already partitioned by key, so the sum needs no shuffle.
+    lower-cased runs of letters. Runs entirely as native Spark operators in
+    one pass: the tokens are exploded, joined to the broadcast lexicon and
+    summed per key; the input is already partitioned by key, so the sum needs
+    no shuffle.
     """
 
     def __init__(self, lexicon: dict[str, int] | None = None):
@@ -96,30 +97,30 @@ class LexiconSentimentScorer:
     def score(self, texts: DataFrame) -> DataFrame:
         spark = texts.sparkSession
         blank = is_blank(F.col("review"))
-        scorable = texts.where(~blank)
-        hits = (
-            scorable.select(*KEY, F.explode(tokens(F.col("review"))).alias("token"))
-            .join(F.broadcast(self._lexicon_frame(spark)), "token", "inner")
+        toks = texts.select(
+            *KEY,
+            blank.alias("blank"),
+            F.explode_outer(F.when(~blank, tokens(F.col("review")))).alias("token"),
+        )
+        per_key = (
+            toks.join(F.broadcast(self._lexicon_frame(spark)), "token", "left")
             .groupBy(*KEY)
             .agg(
+                F.max("blank").alias("blank"),
                 F.sum("weight").alias("w_sum"),
                 F.sum(F.abs("weight")).alias("w_abs"),
-                F.count(F.lit(1)).alias("w_hits"),
+                F.count("weight").alias("w_hits"),
             )
         )
-        scored = scorable.select(*KEY).join(hits, KEY, "left").select(
-            *KEY,
-            F.coalesce(F.col("w_sum") / (F.lit(4.0) * F.col("w_hits")), F.lit(0.0)).alias("sentiment_score"),
-            F.coalesce(F.col("w_abs") / F.lit(4.0), F.lit(0.0)).alias("sentiment_magnitude"),
-            F.lit(None).cast("string").alias("error"),
-        )
-        failed = texts.where(blank).select(
+        ok = ~F.col("blank")
+        return per_key.select(
             *KEY,
-            F.lit(None).cast("double").alias("sentiment_score"),
-            F.lit(None).cast("double").alias("sentiment_magnitude"),
-            F.lit(BLANK_TEXT_ERROR).alias("error"),
+            F.when(ok, F.coalesce(F.col("w_sum") / (F.lit(4.0) * F.col("w_hits")), F.lit(0.0))).alias(
+                "sentiment_score"
+            ),
+            F.when(ok, F.coalesce(F.col("w_abs") / F.lit(4.0), F.lit(0.0))).alias("sentiment_magnitude"),
+            F.when(~ok, F.lit(BLANK_TEXT_ERROR)).alias("error"),
         )
-        return scored.unionByName(failed)
 
 
 def review_texts(reviews: DataFrame) -> DataFrame:
