@@ -30,6 +30,24 @@ def build_obt(store: TableStore, markets: list[Market], output: str = OBT_TABLE)
     return store.write(frame, output, partition_by=["country"])
 
 
+def build_obt_from_market_tables(spark, markets: list[Market], locate) -> DataFrame:
+    """The OBT over a per-country layout: one join per market, stacked with UNION ALL.
+
+    ``locate(market, suffix)`` gives each table's path (see
+    :func:`reviewlake.sources.tables.scan_market_tables`). Each market's join
+    reads only its own four tables; the stacked result is not written.
+    """
+    from ..operators.obt import join_enrichments, project_obt, tag_country, union_countries
+    from ..sources.tables import scan_market_tables
+
+    frames = []
+    for m in validate_markets(markets):
+        t = scan_market_tables(spark, m, locate)
+        joined = join_enrichments(t["reviews"], t["sentiment"], t["needs"], t["complaints"])
+        frames.append(project_obt(tag_country(joined)))
+    return union_countries(frames)
+
+
 def refresh_obt_sentiment(
     store: TableStore, markets: list[Market], sentiment_updates: DataFrame, output: str = OBT_TABLE
 ) -> DataFrame:

@@ -192,3 +192,31 @@ class TableStore:
         self._written.add(name)
         out = read_parquet(self.spark, path, df.schema)
         return out.select(*df.columns)
+
+
+MARKET_TABLE_SUFFIXES = {
+    "reviews": "reviews",
+    "sentiment": "nlpapi_sentiment",
+    "needs": "hf_needs",
+    "complaints": "hf_complaints",
+}
+
+
+def scan_market_tables(spark: SparkSession, market, locate) -> dict[str, DataFrame]:
+    """The four tables of one market in a per-country layout.
+
+    ``locate(market, suffix)`` returns the Parquet path of the market's table
+    with that suffix (``reviews``, ``nlpapi_sentiment``, ``hf_needs``,
+    ``hf_complaints``); :meth:`reviewlake.markets.Market.table_name` gives the
+    conventional table name to build it from. Tables in this layout carry no
+    ``market`` column, so it is added from the market's label.
+    """
+    from pyspark.sql import functions as F
+
+    out = {}
+    for name, suffix in MARKET_TABLE_SUFFIXES.items():
+        schema = TABLE_SCHEMAS[name]
+        fields = [f for f in schema.fields if f.name != "market"]
+        df = read_parquet(spark, locate(market, suffix), T.StructType(fields))
+        out[name] = df.withColumn("market", F.lit(market.country_merge)).select(*schema.fieldNames())
+    return out

@@ -206,3 +206,21 @@ def test_label_columns_validation():
         label_columns(["a b", "a-b"])
     with pytest.raises(ValueError):
         label_columns(["ID"])
+
+
+def test_per_country_layout_equals_stacked(spark, scratch):
+    from reviewlake import jobs
+    from reviewlake.plans.obt import build_obt_from_market_tables
+
+    from .conftest import tables
+
+    folder = tables("sf0.001")
+    mk = jobs.markets(spark, folder)
+    for name, suffix in [("reviews", "reviews"), ("sentiment", "nlpapi_sentiment"), ("needs", "hf_needs"), ("complaints", "hf_complaints")]:
+        df = jobs.table(spark, folder, name)
+        for m in mk:
+            df.where(F.col("market") == m.country_merge).drop("market").write.parquet(f"{scratch}/{m.table_name(suffix)}")
+    per_country = build_obt_from_market_tables(spark, mk, lambda m, s: f"{scratch}/{m.table_name(s)}")
+    stacked = jobs.obt_rows(spark, folder)
+    assert per_country.columns == stacked.columns
+    assert rows(per_country) == rows(stacked)
