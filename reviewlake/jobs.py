@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 
 from . import config
 from .markets import markets_from_table
+from .operators import approx as apx
 from .operators import incremental as inc
+from .operators import inference as infer
+from .operators import learning as learn
 from .operators import obt as obt_ops
 from .operators import pages as pg
+from .operators import privacy as pii
+from .operators import quality as qual
+from .operators import reports as rep
+from .operators import sampling as samp
 from .operators import sentiment as sent
+from .operators import similarity as sim
 from .operators import topics as top
 from .operators.merge import upsert
 from .plans import daily, enrich, ingest
@@ -258,11 +266,6 @@ def refresh_all_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports over the OBT and reviews
 
-from .operators import approx as apx  # noqa: E402
-from .operators import privacy as pii  # noqa: E402
-from .operators import quality as qual  # noqa: E402
-from .operators import reports as rep  # noqa: E402
-
 
 def sentiment_by_country_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.sentiment_by_country_week(obt_rows(spark, tables_dir))
@@ -365,10 +368,6 @@ def approx_sentiment_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- similarity, sampling, learning
 
-from .operators import learning as learn  # noqa: E402
-from .operators import sampling as samp  # noqa: E402
-from .operators import similarity as sim  # noqa: E402
-
 
 def copied_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sim.copied_reviews(table(spark, tables_dir, "reviews"))
@@ -392,8 +391,6 @@ def discover_topic_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model inference
 
-from .operators import inference as infer  # noqa: E402
-
 
 def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment of every distinct stored review from a Python model run in parallel workers."""

@@ -194,6 +194,7 @@ class TableStore:
         return out.select(*df.columns)
 
 
+# Suffixes of a market's four table names in the per-country layout.
 MARKET_TABLE_SUFFIXES = {
     "reviews": "reviews",
     "sentiment": "nlpapi_sentiment",
