@@ -130,7 +130,9 @@ class PageStreamJob:
         if self.maintain_reviews:
             inserted = self.merge_reviews(changed, batch_id)
             if self.on_inserted is not None:
-                self.on_inserted(self.store, inserted, batch_id)
+                inserted = self.store.write(inserted, "batch_inserted")
+                if not inserted.isEmpty():
+                    self.on_inserted(self.store, inserted, batch_id)
         if self.on_changed is not None:
             self.on_changed(self.store, changed, previous, batch_id)
         self.state.save_winners(changed)
