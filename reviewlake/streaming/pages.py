@@ -47,23 +47,53 @@ def read_page_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 class PageStreamState:
-    """Landed pages and per-key winners, kept as versioned tables in ``store``."""
+    """Landed pages, a run-to-batch index and per-key winners.
+
+    Landed pages are kept one folder per micro-batch. A narrow index records
+    which batches hold pages of which run, so a batch re-reads only the
+    folders of the runs it touches, not the whole landing history.
+    """
+
+    # A run's pages land within a few batches; beyond this many folders the
+    # whole landing history is read instead of listing folders on the driver.
+    MAX_FOLDERS_PER_BATCH = 10_000
 
     def __init__(self, store: TableStore, landed_dir: str):
         self.store = store
         self.landed_dir = landed_dir.rstrip("/")
+        self.index_dir = f"{self.landed_dir}_index"
         self.spark = store.spark
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.landed_dir}/batch_id={int(batch_id)}"
+
     def record_landing(self, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.landed_dir}/batch_id={int(batch_id)}"
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(self._folder(batch_id))
+        runs = self.spark.read.schema(PAGES_SCHEMA).parquet(self._folder(batch_id)).select("fetch_id").distinct()
+        runs.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").parquet(
+            f"{self.index_dir}/batch_id={int(batch_id)}"
+        )
 
-    def landed(self) -> DataFrame:
-        return (
-            self.spark.read.schema(PAGES_SCHEMA)
+    def landed_for_runs(self, runs: DataFrame) -> DataFrame:
+        """All landed pages of ``runs`` (fetch_id), read from the folders that hold them."""
+        index = (
+            self.spark.read.schema("fetch_id string, batch_id bigint")
             .option("recursiveFileLookup", "true")
-            .parquet(self.landed_dir)
+            .parquet(self.index_dir)
         )
+        batch_ids = [
+            r.batch_id
+            for r in index.join(runs, "fetch_id", "left_semi")
+            .select("batch_id")
+            .distinct()
+            .take(self.MAX_FOLDERS_PER_BATCH + 1)
+        ]
+        reader = self.spark.read.schema(PAGES_SCHEMA)
+        if len(batch_ids) > self.MAX_FOLDERS_PER_BATCH:
+            pages = reader.option("recursiveFileLookup", "true").parquet(self.landed_dir)
+        else:
+            pages = reader.parquet(*[self._folder(b) for b in sorted(batch_ids)])
+        return pages.join(runs, "fetch_id", "left_semi")
 
     def winners(self) -> DataFrame | None:
         return self.store.read("key_winners") if self.store.has("key_winners") else None
@@ -71,7 +101,7 @@ class PageStreamState:
     def changed_winners(self, batch: DataFrame) -> DataFrame:
         """Records of the batch's runs that beat the stored winner of their key."""
         runs = batch.select("fetch_id").distinct()
-        pages = self.landed().join(runs, "fetch_id", "left_semi")
+        pages = self.landed_for_runs(runs)
         candidates = pg.latest_records(pg.fetched_records(pages)).withColumnRenamed("order", ORDER_COL)
         stored = self.winners()
         if stored is None:
