@@ -46,9 +46,14 @@ def incremental_start(max_dates: DataFrame, today: dt.date | str, lookback_days:
 
 
 def pending_reviews(reviews: DataFrame, done: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Reviews whose key has no row at all in ``done`` (null keys never match)."""
+    """Reviews whose key has no row at all in ``done`` (null keys never match).
+
+    ``done``'s keys are deduplicated first (map-side), so a key repeated many
+    times there cannot pile up on one task of the anti join.
+    """
     key = key or KEY
-    return reviews.join(done.select(*key), key, "left_anti").select(*reviews.columns)
+    done_keys = done.select(*key).distinct()
+    return reviews.join(done_keys, key, "left_anti").select(*reviews.columns)
 
 
 def filter_isoweek(reviews: DataFrame, week: int, year: int | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ class SentimentStreamJob:
         sentiment = self.store.read("sentiment")
         retry = self._retry()
         texts = review_texts(batch.unionByName(retry.select(*KEY, "review"), allowMissingColumns=True))
-        pending = texts.join(sentiment.select(*KEY), KEY, "left_anti")
+        pending = texts.join(sentiment.select(*KEY).distinct(), KEY, "left_anti")
         attempts = stage(self.scorer.score(pending), f"{run}/attempts")
         ok, failed = split_failed_rows(attempts)
         stage(failed.select("id", "market", "error"), f"{run}/rejects")
