@@ -91,7 +91,7 @@ def enrich_topics(
         "label",
         "score",
         "error",
-        F.lit(stamp).cast("timestamp_ntz").alias("scored_at"),
+        F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("scored_at"),
     )
     staged = stage(long_scores, f"{run_dir}/{topic_table}_scores")
     rejects = stage(
@@ -157,7 +157,7 @@ def enrich_new_keys(
     for table, labels in (label_sets or {}).items():
         long_scores = classify_topics(reviews.where(F.col("id").isNotNull()), labels, topic_scorer).select(
             "id", "market", F.lit(table).alias("topic_table"), "label", "score", "error",
-            F.lit(stamp).cast("timestamp_ntz").alias("scored_at"),
+            F.lit(stamp.isoformat(sep=" ")).cast("timestamp_ntz").alias("scored_at"),
         )
         staged = stage(long_scores, f"{run_dir}/{table}_scores")
         pivoted = pivot_topic_scores(staged, labels)

@@ -224,3 +224,21 @@ def test_per_country_layout_equals_stacked(spark, scratch):
     stacked = jobs.obt_rows(spark, folder)
     assert per_country.columns == stacked.columns
     assert rows(per_country) == rows(stacked)
+
+
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "America/Santiago"])
+def test_review_days_ignore_the_session_zone(spark, zone):
+    from reviewlake import jobs
+
+    from .conftest import tables
+
+    folder = tables("sf0.01")
+    names = ["filter_day", "daily_review_volume", "sentiment_by_country_week", "late_records"]
+    base = {n: rows(getattr(jobs, n)(spark, folder)) for n in names}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for n in names:
+            assert rows(getattr(jobs, n)(spark, folder)) == base[n], n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
