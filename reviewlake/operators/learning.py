@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,20 +35,13 @@ def _usable(reviews: DataFrame) -> DataFrame:
 def with_text_terms(df: DataFrame, text: str = "review", out: str = "terms") -> DataFrame:
     """Add ``out``: the lower-cased words and adjacent word pairs of ``text``.
 
-    Words are extracted once into their own column and pairs are built with
-    ``zip_with`` over two shifted slices, so the text is scanned a constant
-    number of times per row.
+    Words are split by Spark ML's regex tokenizer and paired by its n-gram
+    transformer, both JVM-side; the two term arrays are then concatenated.
     """
-    words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"([\p{L}\p{N}]+)"), 1)
-    df = df.withColumn("__words", words)
-    n = F.size("__words")
-    pairs = F.zip_with(
-        F.slice("__words", 1, F.greatest(n - 1, F.lit(1))),
-        F.slice("__words", 2, F.greatest(n - 1, F.lit(1))),
-        lambda a, b: F.concat_ws(" ", a, b),
-    )
-    both = F.concat("__words", F.when(n >= 2, pairs).otherwise(F.array().cast("array<string>")))
-    return df.withColumn(out, both).drop("__words")
+    tok = RegexTokenizer(inputCol=text, outputCol="__words", pattern=TOKEN_GAPS, toLowercase=True)
+    pairs = NGram(n=2, inputCol="__words", outputCol="__pairs")
+    staged = pairs.transform(tok.transform(df))
+    return staged.withColumn(out, F.concat("__words", "__pairs")).drop("__words", "__pairs")
 
 
 def learn_sentiment_from_stars(
