@@ -397,3 +397,8 @@ def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return infer.score_reviews_with_model(
         table(spark, tables_dir, "reviews"), infer.LexiconModel, partitions=spark.sparkContext.defaultParallelism
     )
+
+
+def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the default lexicon scorer with the stored sentiment scores, per market."""
+    return sent.scorer_agreement(table(spark, tables_dir, "reviews"), table(spark, tables_dir, "sentiment"))

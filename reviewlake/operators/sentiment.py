@@ -188,3 +188,32 @@ def latest_successful_attempts(attempts: DataFrame) -> DataFrame:
             F.col("w.sentiment_magnitude").alias("sentiment_magnitude"),
         )
     )
+
+
+def scorer_agreement(reviews: DataFrame, stored: DataFrame, scorer: SentimentScorer | None = None) -> DataFrame:
+    """Per market, how well a scorer agrees with the stored sentiment scores.
+
+    For keys with a stored, non-null score that the scorer also scores:
+    keys (their number), correlation (Pearson, null below 2 keys or with zero
+    variance) and mean_abs_diff (mean absolute score difference). A check to
+    run before swapping one scorer for another. Stored keys scored more than
+    once use their mean stored score.
+    """
+    fresh = score_sentiment(reviews, scorer).where(F.col("error").isNull()).select(
+        *KEY, F.col("sentiment_score").alias("new_score")
+    )
+    old = (
+        stored.where(F.col("id").isNotNull() & F.col("sentiment_score").isNotNull())
+        .groupBy(*KEY)
+        .agg(F.avg("sentiment_score").alias("old_score"))
+    )
+    pairs = fresh.join(old, KEY, "inner")
+    agg = pairs.groupBy("market").agg(
+        F.count(F.lit(1)).cast("bigint").alias("keys"),
+        F.corr("old_score", "new_score").alias("r"),
+        F.var_pop("old_score").alias("v_old"),
+        F.var_pop("new_score").alias("v_new"),
+        F.avg(F.abs(F.col("old_score") - F.col("new_score"))).alias("mean_abs_diff"),
+    )
+    defined = (F.col("keys") >= 2) & (F.col("v_old") > 0) & (F.col("v_new") > 0)
+    return agg.select("market", "keys", F.when(defined, F.col("r")).alias("correlation"), "mean_abs_diff")

@@ -121,3 +121,28 @@ def test_daily_flow_second_run_adds_nothing(spark):
     assert second.count() == n1
     assert sorted(map(tuple, second.select(*review_cols).collect()), key=repr) == rows1
     assert store.current_version("obt") == 2
+
+
+def test_scorer_agreement_matches_numpy(spark):
+    import numpy as np
+
+    from reviewlake.operators import sentiment as sent
+
+    folder = tables("sf0.01")
+    reviews = jobs.table(spark, folder, "reviews")
+    stored = jobs.table(spark, folder, "sentiment")
+    got = {r.market: r for r in jobs.scorer_agreement(spark, folder).collect()}
+    fresh = {(r.market, r.id): r.sentiment_score for r in sent.score_sentiment(reviews).where("error is null").collect()}
+    old: dict = {}
+    for r in stored.where("id is not null and sentiment_score is not null").collect():
+        old.setdefault((r.market, r.id), []).append(r.sentiment_score)
+    by_market: dict = {}
+    for k, v in fresh.items():
+        if k in old:
+            by_market.setdefault(k[0], []).append((float(np.mean(old[k])), v))
+    assert got.keys() == by_market.keys()
+    for m, pairs in by_market.items():
+        a = np.array(pairs)
+        assert got[m].keys == len(pairs)
+        assert math.isclose(got[m].mean_abs_diff, float(np.mean(np.abs(a[:, 0] - a[:, 1]))), rel_tol=1e-9)
+        assert math.isclose(got[m].correlation, float(np.corrcoef(a[:, 0], a[:, 1])[0, 1]), rel_tol=1e-6)
