@@ -402,3 +402,8 @@ def batch_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agreement of the default lexicon scorer with the stored sentiment scores, per market."""
     return sent.scorer_agreement(table(spark, tables_dir, "reviews"), table(spark, tables_dir, "sentiment"))
+
+
+def obt_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the one big table lags the stored reviews, per market."""
+    return qual.obt_freshness(_market_labels(spark, tables_dir), table(spark, tables_dir, "reviews"), obt_rows(spark, tables_dir))

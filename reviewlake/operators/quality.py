@@ -105,3 +105,37 @@ def changed_review_text(reviews: DataFrame, winners: DataFrame, sentiment: DataF
         .where(F.col("changed_rows") >= 1)
         .select("market", "id", "stored_rows", "changed_rows")
     )
+
+
+def obt_freshness(market_labels: DataFrame, reviews: DataFrame, obt: DataFrame) -> DataFrame:
+    """Per market: how far the one big table lags the stored reviews.
+
+    newest_review and newest_in_obt are the greatest non-null ``date`` texts
+    in each; review_keys counts distinct non-null review ids of the market and
+    keys_missing those with no OBT row (still unscored, or missing an
+    enrichment). ``market_labels`` holds one ``market`` column per market.
+    """
+    r = reviews.join(market_labels, "market", "left_semi")
+    newest_r = r.where(F.col("date").isNotNull()).groupBy("market").agg(F.max("date").alias("newest_review"))
+    o = obt.select(F.col("country").alias("market"), "id", "date")
+    newest_o = o.where(F.col("date").isNotNull()).groupBy("market").agg(F.max("date").alias("newest_in_obt"))
+    keys = _keys(r)
+    missing = keys.join(o.select("market", "id").distinct(), KEY, "left_anti")
+    counts = (
+        keys.withColumn("k", F.lit(1))
+        .join(missing.withColumn("m", F.lit(1)), KEY, "left")
+        .groupBy("market")
+        .agg(F.count("k").alias("review_keys"), F.count("m").alias("keys_missing"))
+    )
+    return (
+        market_labels.join(newest_r, "market", "left")
+        .join(newest_o, "market", "left")
+        .join(counts, "market", "left")
+        .select(
+            F.col("market").alias("country"),
+            "newest_review",
+            "newest_in_obt",
+            F.coalesce(F.col("review_keys"), F.lit(0)).cast("bigint").alias("review_keys"),
+            F.coalesce(F.col("keys_missing"), F.lit(0)).cast("bigint").alias("keys_missing"),
+        )
+    )
