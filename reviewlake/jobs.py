@@ -407,3 +407,8 @@ def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def obt_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the one big table lags the stored reviews, per market."""
     return qual.obt_freshness(_market_labels(spark, tables_dir), table(spark, tables_dir, "reviews"), obt_rows(spark, tables_dir))
+
+
+def topic_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic score changes between consecutive scoring runs of the same reviews."""
+    return top.topic_score_drift(table(spark, tables_dir, "topic_scores"))

@@ -126,3 +126,37 @@ def upsert_topics(target: DataFrame, pivoted: DataFrame) -> DataFrame:
     are inserted; labels the target lacks become columns, null elsewhere.
     """
     return upsert(target, pivoted, KEY)
+
+
+def topic_score_drift(long_scores: DataFrame) -> DataFrame:
+    """How topic scores move between consecutive scoring runs of the same reviews.
+
+    For each (market, id, topic_table, label) scored by two or more runs,
+    consecutive runs (by ``scored_at``) form a pair; a run's score for a key
+    is the largest it recorded. Per (topic_table, label, prev_run, run):
+    pairs, mean_prev_score, mean_score and mean_abs_change, to spot model or
+    label changes. Rows with an error or a null score are ignored. The
+    window runs per key and label over its few runs only.
+    """
+    from pyspark.sql import Window
+
+    per_run = (
+        long_scores.where(F.col("id").isNotNull() & F.col("score").isNotNull())
+        .groupBy(*KEY, "topic_table", "label", "scored_at")
+        .agg(F.max("score").alias("score"))
+    )
+    w = Window.partitionBy(*KEY, "topic_table", "label").orderBy("scored_at")
+    pairs = per_run.select(
+        "topic_table",
+        "label",
+        F.lag("scored_at").over(w).alias("prev_run"),
+        F.col("scored_at").alias("run"),
+        F.lag("score").over(w).alias("prev_score"),
+        "score",
+    ).where(F.col("prev_run").isNotNull())
+    return pairs.groupBy("topic_table", "label", "prev_run", "run").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pairs"),
+        F.avg("prev_score").alias("mean_prev_score"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.abs(F.col("score") - F.col("prev_score"))).alias("mean_abs_change"),
+    )
