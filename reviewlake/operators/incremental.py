@@ -13,6 +13,7 @@ from ..schemas import KEY
 
 
 def markets_frame(spark, markets: list[Market]) -> DataFrame:
+    """One ``market`` row per configured market, the shape :func:`max_review_date` takes."""
     return spark.createDataFrame(
         [(m.country_merge,) for m in markets], "market string"
     )

@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.merge import upsert
 from ..operators.sentiment import SentimentScorer, review_texts, split_failed_rows
