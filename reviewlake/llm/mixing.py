@@ -129,7 +129,8 @@ def mix(
     known = sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "key", "source", "size", "source_size", "target")
     first, last = F.floor(F.col("first") / block_words), F.floor((F.col("first") + F.col("size") - 1) / block_words)
     stretches = _placed(sized.where("size > 0")).withColumn("b", F.explode(F.sequence(first, last)))
-    chosen = slots(targets, block_words, shards, seed).withColumnRenamed("source", "s")
+    # Spark takes the slots for as small as the sources they are counted out from: never broadcast them.
+    chosen = slots(targets, block_words, shards, seed).withColumnRenamed("source", "s").hint("merge")
     begin = F.greatest(F.col("first"), F.col("b") * block_words)
     end = F.least(F.col("first") + F.col("size"), F.col("b") * block_words + F.col("n_words"))
     pieces = (
