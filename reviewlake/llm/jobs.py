@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
 from ..workers import ship_package
-from . import languages, mixing, token_files, toxicity
+from . import languages, mixing, quality, token_files, toxicity
 from .common import id_bucket, read_table
 
 
@@ -27,6 +27,11 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and verdict of the adaptive quality rules for every document."""
+    return quality.judge(documents(spark, tables_dir))
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model fitted on the labels of two folds in three."""
     docs = documents(spark, tables_dir)

@@ -22,8 +22,7 @@ RUN_ROWS = 100_000
 
 def word_list(text: Column) -> Column:
     """Words of a text; null and blank texts have none."""
-    trimmed = F.regexp_replace(text, f"^[{SPACES}]+|[{SPACES}]+$", "")
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, f"[{SPACES}]+")).otherwise(F.array().cast("array<string>"))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), "")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, limit: float = 2.0) -> DataFrame:
