@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
 from ..workers import ship_package
-from . import languages, mixing, quality, token_files, toxicity
+from . import contamination, languages, mixing, near_duplicates, quality, token_files, toxicity
 from .common import id_bucket, read_table
 
 
@@ -32,6 +32,16 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(documents(spark, tables_dir))
 
 
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(documents(spark, tables_dir))
+
+
+def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the items."""
+    return contamination.contaminated(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model fitted on the labels of two folds in three."""
     docs = documents(spark, tables_dir)
