@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
 from ..workers import ship_package
-from . import contamination, languages, mixing, near_duplicates, quality, token_files, toxicity
+from . import contamination, languages, mixing, near_duplicates, quality, repeated_strings, token_files, toxicity
 from .common import id_bucket, read_table
 
 
@@ -42,6 +42,11 @@ def find_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contamination.contaminated(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
 
 
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 100-byte strings that occurred before."""
+    return repeated_strings.remove_repeated_strings(documents(spark, tables_dir)).drop("kept")
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model fitted on the labels of two folds in three."""
     docs = documents(spark, tables_dir)
