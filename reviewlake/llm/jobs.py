@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
 from ..workers import ship_package
-from . import contamination, languages, mixing, near_duplicates, quality, repeated_strings, token_files, toxicity
+from . import contamination, languages, mixing, near_duplicates, quality, repeated_lines, repeated_strings, token_files, toxicity
 from .common import id_bucket, read_table
 
 
@@ -47,6 +47,15 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_strings.remove_repeated_strings(documents(spark, tables_dir)).drop("kept")
 
 
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document are later copies of repeated runs, and which."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    gone = repeated_lines.repeated_line_runs(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
+    none = F.array().cast("array<int>")
+    return lines.join(gone, "doc_id", "left").select("doc_id", "n_lines", F.coalesce("removed_lines", none).alias("removed_lines"))
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model fitted on the labels of two folds in three."""
     docs = documents(spark, tables_dir)
