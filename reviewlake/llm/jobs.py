@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
 from ..workers import ship_package
-from . import contamination, languages, mixing, near_duplicates, quality, repeated_lines, repeated_strings, token_files, toxicity
+from . import contamination, languages, mixing, near_duplicates, pages, quality, repeated_lines, repeated_strings, token_files, toxicity
 from .common import id_bucket, read_table
 
 
@@ -56,6 +56,14 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.join(gone, "doc_id", "left").select("doc_id", "n_lines", F.coalesce("removed_lines", none).alias("removed_lines"))
 
 
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page, by a labeller fitted on a sample of them."""
+    ship_package(spark)
+    rows = read_table(spark, tables_dir, "pages")
+    text = pages.main_text(F.col("html"), pages.fit_pages(rows))
+    return rows.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, by a model fitted on the labels of two folds in three."""
     docs = documents(spark, tables_dir)
