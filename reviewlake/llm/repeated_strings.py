@@ -25,6 +25,7 @@ from .shingles import mixed, powers
 LENGTH = 100
 GRAM = 40  # a segment is chosen by the least hash among the 40-byte strings inside a 100-byte one
 PIECE = 1 << 21
+SPANS = 1 << 13
 _CODE = np.random.default_rng(100).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _UP, _DOWN = powers(np.uint64(_BASE), 1), powers(np.uint64(1), 1)
@@ -110,6 +111,44 @@ def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
     return order
 
 
+def splitters(sample: DataFrame, keys: list[str], buckets: int) -> np.ndarray:
+    """Sorted key tuples that divide the sample evenly; they decide how full buckets are, not what is found."""
+    rows = sample.select(*keys).toPandas()
+    rows = rows.iloc[multikey_order([rows[c].to_numpy() for c in keys])].to_numpy(np.int64)
+    return rows[np.unique(len(rows) * np.arange(1, buckets) // buckets)] if len(rows) else rows
+
+
+def bucket_of(keys: list[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+    """The bucket of each row: how many splitters come before it or equal it, in the order of all keys."""
+    bucket = np.searchsorted(bounds[:, 0], keys[0])
+    tied = np.flatnonzero(bucket < np.searchsorted(bounds[:, 0], keys[0], side="right"))
+    if len(tied):
+        # The first key decides for all but the rows that share it with a splitter.
+        kind = [(str(i), np.int64) for i in range(len(keys))]
+        rows = np.rec.fromarrays([k[tied] for k in keys], dtype=kind)
+        bucket[tied] = np.searchsorted(np.rec.fromarrays(list(bounds.T), dtype=kind), rows, side="right")
+    return bucket
+
+
+def _dealt(docs: DataFrame, cut, keys: list[str], schema: str, compare, result: str) -> DataFrame:
+    """Rows that ``cut`` makes of the documents, dealt to buckets by ``keys`` and compared inside each.
+
+    The splitters come from a sample of about two documents for each bucket, 2000 at least, so the
+    documents are cut once only.
+    """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1, docs.count() // max(2000, 2 * buckets))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("splitters")), F.lit(share)) == 0)
+    bounds = splitters(sample.mapInPandas(cut, schema), keys, buckets)
+
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in cut(batches):
+            yield rows.assign(bucket=bucket_of([rows[c].to_numpy() for c in keys], bounds) if len(bounds) else 0)
+
+    rows = docs.mapInPandas(numbered, f"{schema}, bucket int")
+    return rows.repartitionById(buckets, "bucket").drop("bucket").mapInPandas(compare, result)
+
+
 def _sorted_bucket(batches: Iterator[pd.DataFrame], keys: list[str]) -> pd.DataFrame | None:
     """One range-partitioned bucket, sorted, with ``first``: where its row's run of equal strings begins."""
     frames = [b for b in batches if len(b)]
@@ -175,13 +214,16 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The first eight bytes and a fingerprint of all 100 for every string of the segments to compare."""
     for batch in batches:
-        for doc_id, text, marks in zip(batch["doc_id"], _utf8(batch["text"]), batch["marks"], strict=True):
-            spans = [(m["at"], m["n"]) for m in marks if not m["whole"]]
-            if not spans:
-                continue
+        spans = [
+            (doc_id, m["at"], m["n"], text[m["at"] : m["at"] + m["n"] + LENGTH - 1])
+            for doc_id, text, marks in zip(batch["doc_id"], _utf8(batch["text"]), batch["marks"], strict=True)
+            for m in marks
+            if not m["whole"]
+        ]
+        for k in range(0, len(spans), SPANS):
+            doc_id, at, n, parts = zip(*spans[k : k + SPANS], strict=True)
             # The stretches to compare, end to end.
-            data = np.frombuffer(b"".join(text[a : a + n + LENGTH - 1] for a, n in spans), np.uint8)
-            at, n = np.array(spans).T
+            data, n = np.frombuffer(b"".join(parts), np.uint8), np.array(n)
             place = np.cumsum(n + LENGTH - 1) - (n + LENGTH - 1)
             within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             start = np.repeat(place, n) + within
@@ -189,7 +231,10 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for j in range(8):
                 lead = lead << np.uint64(8) | data[start + j].astype(np.uint64)
             rest = mixed(_Hashes(data).of(start, start + LENGTH))
-            yield pd.DataFrame({"lead": lead.view(np.int64), "rest": rest.view(np.int64), "doc_id": doc_id, "at": np.repeat(at, n) + within})
+            yield pd.DataFrame({
+                "lead": (lead ^ np.uint64(1 << 63)).view(np.int64), "rest": rest.view(np.int64),
+                "doc_id": np.repeat(doc_id, n), "at": np.repeat(at, n) + within,
+            })
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,8 +266,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     a place in a document is unique, and a row stored twice counts as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    cut = docs.where(F.octet_length("text") >= LENGTH).mapInPandas(_cut, "choice long, content long, doc_id long, at long, n long")
-    marks = cut.repartitionByRange("choice", "content", "doc_id", "at").mapInPandas(_compare_segments, "doc_id long, at long, n long, whole boolean")
+    long = docs.where(F.octet_length("text") >= LENGTH)
+    segment = "choice long, content long, doc_id long, at long, n long"
+    marks = _dealt(long, _cut, ["choice", "content", "doc_id", "at"], segment, _compare_segments, "doc_id long, at long, n long, whole boolean")
     marks = staged(marks, "strings").groupBy(F.col("doc_id").alias("d")).agg(F.collect_set(F.struct("at", "n", "whole")).alias("marks"))
     joined = docs.join(marks, F.col("doc_id") == F.col("d"), "left")
     # A text without marks is final; only its size and checksum go on.
@@ -230,10 +276,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     held = staged(joined.select("doc_id", F.octet_length("text").alias("size"), whole, "text", "marks"), "strings")
     marked = held.where("marks is not null").select("doc_id", "text", "marks")
 
-    suffixes = marked.mapInPandas(_suffixes, "lead long, rest long, doc_id long, at long")
-    compared = suffixes.repartitionByRange("lead", "rest", "doc_id", "at").mapInPandas(
-        _compare_suffixes, "lead long, rest long, doc_id long, at long, bucket int, role int"
-    )
+    suffix = "lead long, rest long, doc_id long, at long"
+    compared = _dealt(marked, _suffixes, ["lead", "rest", "doc_id", "at"], suffix, _compare_suffixes, f"{suffix}, bucket int, role int")
     compared = staged(compared, "strings")
     ends = compared.where("role = 2").select("lead", "rest", *[F.col(c).alias(f"{c}_2") for c in ("doc_id", "at", "bucket")])
     earlier = (F.col("bucket_2") < F.col("bucket")) & ((F.col("doc_id_2") != F.col("doc_id")) | (F.col("at_2") != F.col("at")))
