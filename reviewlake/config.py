@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A label set is configuration; this bounds what is read to the driver.
-MAX_LABELS = 10_000
-
 
 def label_set(topic_labels: DataFrame, topic_table: str) -> list[str]:
     """Labels of one topic table, in request (``position``) order."""
@@ -15,10 +12,8 @@ def label_set(topic_labels: DataFrame, topic_table: str) -> list[str]:
         topic_labels.where(F.col("topic_table") == topic_table)
         .orderBy("position", "label")
         .select("label")
-        .take(MAX_LABELS + 1)
+        .collect()
     )
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"a label set holds at most {MAX_LABELS} labels")
     return [r.label for r in rows]
 
 

@@ -14,6 +14,7 @@ one dict of output fields per text, built by a zero-argument factory.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -26,7 +27,6 @@ from ..schemas import KEY
 from .sentiment import BLANK_TEXT_ERROR, DEFAULT_LEXICON, review_texts
 
 _MODELS: dict[str, Any] = {}
-MAX_ERROR_CHARS = 500
 
 
 def _model(name: str, factory: Callable[[], Any]):
@@ -37,10 +37,6 @@ def _model(name: str, factory: Callable[[], Any]):
     return model
 
 
-def _factory_name(factory: Callable[[], Any]) -> str:
-    return f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
-
-
 def batch_inference(
     df: DataFrame,
     model_factory: Callable[[], Any],
@@ -48,7 +44,6 @@ def batch_inference(
     text_col: str = "review",
     keep: list[str] | None = None,
     partitions: int | None = None,
-    model_name: str | None = None,
 ) -> DataFrame:
     """Apply ``model_factory()`` to ``text_col``; output ``keep`` columns, model fields, ``error``.
 
@@ -56,7 +51,7 @@ def batch_inference(
     which also caps concurrent calls when the model is a remote service.
     """
     keep = list(keep if keep is not None else KEY)
-    name = model_name or _factory_name(model_factory)
+    name = uuid.uuid4().hex  # a model lives as long as its worker and serves this call only
     in_fields = {f.name: f for f in df.schema.fields}
     out_schema = T.StructType(
         [in_fields[c] for c in keep] + list(output_schema.fields) + [T.StructField("error", T.StringType(), True)]
@@ -90,7 +85,7 @@ def batch_inference(
                         errors.append(None)
                     except Exception as exc:
                         results.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}"[:MAX_ERROR_CHARS])
+                        errors.append(f"{type(exc).__name__}: {exc}")
             out = pdf[keep].copy()
             for n in out_names:
                 out[n] = [None if r is None else r.get(n) for r in results]
@@ -143,15 +138,14 @@ SENTIMENT_OUTPUT = T.StructType(
 class ModelSentimentScorer:
     """Sentiment scorer backed by a Python model through :func:`batch_inference`."""
 
-    def __init__(self, model_factory: Callable[[], Any], partitions: int | None = None, model_name: str | None = None):
+    def __init__(self, model_factory: Callable[[], Any], partitions: int | None = None):
         self.model_factory = model_factory
         self.partitions = partitions
-        self.model_name = model_name
 
     def score(self, texts: DataFrame) -> DataFrame:
         blank = is_blank(F.col("review"))
         scored = batch_inference(
-            texts.where(~blank), self.model_factory, SENTIMENT_OUTPUT, "review", KEY, self.partitions, self.model_name
+            texts.where(~blank), self.model_factory, SENTIMENT_OUTPUT, "review", KEY, self.partitions
         )
         failed = texts.where(blank).select(
             *KEY,
@@ -185,7 +179,7 @@ class ZeroShotTopicScorer:
 
     The model factory takes the label list and returns an object whose
     ``predict(texts)`` gives, per text, ``{"scores": [{"label": l, "score": s}, ...]}``
-    with one independent score in [0, 1] per label (see :class:`NliZeroShotModel`).
+    with one independent score in [0, 1] per label.
     """
 
     def __init__(self, model_factory: Callable[[list[str]], Any], partitions: int | None = None):
@@ -200,70 +194,10 @@ class ZeroShotTopicScorer:
             return factory(labels)
 
         blank = is_blank(F.col("review"))
-        scored = batch_inference(
-            texts.where(~blank), build, TOPIC_OUTPUT, "review", KEY, self.partitions,
-            model_name=f"{_factory_name(factory)}:{'|'.join(labels)}",
-        )
-        ok = scored.where(F.col("error").isNull()).select(*KEY, F.inline("scores"), F.lit(None).cast("string").alias("error"))
+        scored = batch_inference(texts.where(~blank), build, TOPIC_OUTPUT, "review", KEY, self.partitions)
         bad_rows = F.array(*[F.struct(F.lit(x).alias("label"), F.lit(None).cast("double").alias("score")) for x in labels])
-        failed_model = scored.where(F.col("error").isNotNull()).select(*KEY, F.inline(bad_rows), "error")
+        # One pass over the model's rows: reading them twice would run the model twice.
+        by_label = F.when(F.col("error").isNull(), F.col("scores")).otherwise(bad_rows)
+        answered = scored.select(*KEY, F.inline(by_label), "error")
         failed_blank = texts.where(blank).select(*KEY, F.inline(bad_rows), F.lit(BLANK_TEXT_ERROR).alias("error"))
-        return ok.unionByName(failed_model).unionByName(failed_blank)
-
-
-class NliZeroShotModel:
-    """Zero-shot classification by natural-language inference (Yin, Hay and Roth, EMNLP 2019).
-
-    Each (review, "This review is about {label}.") pair is scored by an NLI
-    model exported to ONNX; a label's score is the entailment probability
-    against contradiction, each label independently. Needs ``onnxruntime``,
-    ``tokenizers``, a model file and its tokenizer file on every worker.
-    """
-
-    def __init__(
-        self,
-        labels: list[str],
-        model_path: str,
-        tokenizer_path: str,
-        template: str = "This review is about {}.",
-        entailment_index: int = 2,
-        contradiction_index: int = 0,
-        max_length: int = 512,
-    ):
-        import numpy as np
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self.np = np
-        self.labels = list(labels)
-        self.session = onnxruntime.InferenceSession(model_path)
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.enable_truncation(max_length)
-        self.template = template
-        self.ent = entailment_index
-        self.con = contradiction_index
-        self.input_names = {i.name for i in self.session.get_inputs()}
-
-    def _logits(self, premises: list[str], hypotheses: list[str]):
-        np = self.np
-        enc = self.tokenizer.encode_batch(list(zip(premises, hypotheses)))
-        width = max(len(e.ids) for e in enc)
-        ids = np.zeros((len(enc), width), dtype=np.int64)
-        mask = np.zeros((len(enc), width), dtype=np.int64)
-        for i, e in enumerate(enc):
-            ids[i, : len(e.ids)] = e.ids
-            mask[i, : len(e.ids)] = 1
-        feed = {"input_ids": ids, "attention_mask": mask}
-        return self.session.run(None, {k: v for k, v in feed.items() if k in self.input_names})[0]
-
-    def predict(self, texts: list[str]) -> list[dict]:
-        np = self.np
-        out = []
-        for t in texts:
-            hyps = [self.template.format(label) for label in self.labels]
-            logits = self._logits([t] * len(hyps), hyps)
-            pair = logits[:, [self.con, self.ent]]
-            pair = np.exp(pair - pair.max(axis=1, keepdims=True))
-            p = pair[:, 1] / pair.sum(axis=1)
-            out.append({"scores": [{"label": lab, "score": float(s)} for lab, s in zip(self.labels, p)]})
-        return out
+        return answered.unionByName(failed_blank)

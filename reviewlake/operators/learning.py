@@ -14,9 +14,9 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, Normalizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import review_day
@@ -76,11 +76,11 @@ def learn_sentiment_from_stars(
     return scored.select("market", "id", vector_to_array("probability")[1].alias("p_positive"))
 
 
-def discover_topic_labels(
-    reviews: DataFrame, k: int = 12, vocab_size: int = 4000, top_terms: int = 5, seed: int = 11
-) -> DataFrame:
-    """Themes of review texts: one row per theme with its size and heaviest terms.
+def discover_topic_labels(reviews: DataFrame, k: int = 12, top_terms: int = 5, buckets: int = 1 << 13, seed: int = 11) -> DataFrame:
+    """Themes of review texts: one row per theme with its size and most telling words.
 
+    Texts are clustered on hashed words, so every word counts whatever the vocabulary's size. The
+    words of a theme are then ranked by how many of its reviews hold them, times their rarity.
     Output: theme, reviews, top_terms (array), suggested_label (top two terms).
     """
     texts = (
@@ -88,7 +88,7 @@ def discover_topic_labels(
         .groupBy(*KEY)
         .agg(F.min("review").alias("review"))
     )
-    tok = RegexTokenizer(inputCol="review", outputCol="tokens", pattern=TOKEN_GAPS, toLowercase=True, minTokenLength=3)
+    tok = RegexTokenizer(inputCol="review", outputCol="tokens", pattern=TOKEN_GAPS, toLowercase=True)
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
     stop.setStopWords(
         StopWordsRemover.loadDefaultStopWords("english")
@@ -97,38 +97,27 @@ def discover_topic_labels(
         + StopWordsRemover.loadDefaultStopWords("spanish")
         + StopWordsRemover.loadDefaultStopWords("portuguese")
     )
-    cv = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=3)
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=buckets)
     idf = IDF(inputCol="tf", outputCol="tfidf")
     norm = Normalizer(inputCol="tfidf", outputCol="features")
     km = KMeans(featuresCol="features", k=k, seed=seed, maxIter=30)
-    words = stop.transform(tok.transform(texts)).select("words").persist(StorageLevel.MEMORY_AND_DISK)
+    words = tf.transform(stop.transform(tok.transform(texts))).select("words", "tf").persist(StorageLevel.MEMORY_AND_DISK)
+    feats = Pipeline(stages=[idf, norm]).fit(words).transform(words).select("words", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        featurizer = Pipeline(stages=[cv, idf, norm]).fit(words)
-        feats = featurizer.transform(words).select("features").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            clusters = km.fit(feats)
-            sizes_rows = (
-                clusters.transform(feats)
-                .groupBy(F.col("prediction").cast("int").alias("theme"))
-                .agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
-                .collect()
-            )
-        finally:
-            feats.unpersist()
+        themed = km.fit(feats).transform(feats).select(F.col("prediction").cast("int").alias("theme"), F.array_distinct("words").alias("words"))
     finally:
+        feats.unpersist()
         words.unpersist()
-    vocab = featurizer.stages[0].vocabulary
-    centers = clusters.clusterCenters()
-    spark = reviews.sparkSession
-    size_of = {r.theme: r.reviews for r in sizes_rows}
-    rows = []
-    for theme, center in enumerate(centers):
-        order = sorted(range(len(center)), key=lambda j: -center[j])[:top_terms]
-        rows.append((theme, size_of.get(theme, 0), [vocab[j] for j in order]))
-    themes = spark.createDataFrame(rows, "theme int, reviews bigint, top_terms array<string>")
-    return themes.where(F.col("reviews") > 0).select(
-        "theme",
-        "reviews",
-        "top_terms",
-        F.array_join(F.slice("top_terms", 1, 2), " ").alias("suggested_label"),
+    sizes = themed.groupBy("theme").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    counts = themed.select("theme", F.explode("words").alias("word")).where("word != ''").groupBy("theme", "word").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("word").agg(F.sum("n").alias("df"))
+    total = sizes.agg(F.sum("reviews").alias("total"))
+    weight = F.col("n") * F.log((F.col("total") + 1) / F.col("df"))
+    best = Window.partitionBy("theme").orderBy(F.desc("weight"), "word")
+    ranked = counts.join(found, "word").join(F.broadcast(total)).select("theme", "word", weight.alias("weight"))
+    top = (
+        ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_terms)
+        .groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("top_terms"))
     )
+    label = F.array_join(F.slice("top_terms", 1, 2), " ").alias("suggested_label")
+    return sizes.join(top, "theme", "left").select("theme", "reviews", F.coalesce("top_terms", F.array().cast("array<string>")).alias("top_terms")).select("*", label)

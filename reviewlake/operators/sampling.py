@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,10 +22,8 @@ def sample_reviews_for_labeling(reviews: DataFrame, n: int = 20, seed: int = 7)
 
     Keys whose rows disagree on stars are left out. Each key gets a seeded
     uniform value and the n smallest per stratum are taken, which is a
-    uniform sample without replacement. Only keys below a per-stratum
-    threshold (n plus a wide margin, scaled by the stratum size) are ranked;
-    a stratum that falls short under the threshold is ranked in full, so
-    the result is exact while ranked groups stay about n rows.
+    uniform sample without replacement. Spark keeps only each task's n
+    smallest per stratum before the shuffle.
     """
     keys = (
         reviews.where(F.col("id").isNotNull() & F.col("stars").isNotNull() & ~is_blank(F.col("review")))
@@ -37,22 +34,9 @@ def sample_reviews_for_labeling(reviews: DataFrame, n: int = 20, seed: int = 7)
         .withColumn("u", _uniform(seed))
     )
     strata = ["market", "stars"]
-    margin = float(n + 10 * math.sqrt(n) + 10)
-    sizes = keys.groupBy(*strata).agg(F.count(F.lit(1)).alias("size")).withColumn(
-        "cut", F.least(F.lit(1.0), F.lit(margin) / F.col("size"))
-    )
-    pool = keys.join(sizes, strata).where(F.col("u") < F.col("cut"))
-    short = (
-        pool.groupBy(*strata)
-        .agg(F.count(F.lit(1)).alias("got"), F.first("size").alias("size"))
-        .where(F.col("got") < F.least(F.lit(n), F.col("size")))
-        .select(*strata)
-    )
-    full = keys.join(short, strata, "left_semi")
-    ranked_pool = pool.select(*keys.columns).join(short, strata, "left_anti").unionByName(full)
     w = Window.partitionBy(*strata).orderBy("u", "id")
     return (
-        ranked_pool.withColumn("rn", F.row_number().over(w))
+        keys.withColumn("rn", F.row_number().over(w))
         .where(F.col("rn") <= n)
         .select("market", "id", "stars", "review")
     )

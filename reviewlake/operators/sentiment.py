@@ -63,9 +63,6 @@ DEFAULT_LEXICON: dict[str, int] = {
     "quebrado": -2, "lenta": -2,
 }
 
-# A lexicon is broadcast to every task, so its size is bounded.
-MAX_LEXICON_ENTRIES = 1_000_000
-
 
 class SentimentScorer(Protocol):
     def score(self, texts: DataFrame) -> DataFrame:
@@ -77,15 +74,13 @@ class LexiconSentimentScorer:
 
     Both are 0 when no word of the text is in the lexicon. Tokens are
     lower-cased runs of letters. Runs entirely as native Spark operators in
-    one pass: the tokens are exploded, joined to the broadcast lexicon and
+    one pass: the tokens are exploded, joined to the lexicon and
     summed per key; the input is already partitioned by key, so the sum needs
     no shuffle.
     """
 
     def __init__(self, lexicon: dict[str, int] | None = None):
         lexicon = dict(DEFAULT_LEXICON if lexicon is None else lexicon)
-        if len(lexicon) > MAX_LEXICON_ENTRIES:
-            raise ValueError(f"a lexicon holds at most {MAX_LEXICON_ENTRIES} entries")
         for w, v in lexicon.items():
             if not -4 <= int(v) <= 4:
                 raise ValueError(f"weight of {w!r} must lie in [-4, 4]")
@@ -103,7 +98,7 @@ class LexiconSentimentScorer:
             F.explode_outer(F.when(~blank, tokens(F.col("review")))).alias("token"),
         )
         per_key = (
-            toks.join(F.broadcast(self._lexicon_frame(spark)), "token", "left")
+            toks.join(self._lexicon_frame(spark), "token", "left")
             .groupBy(*KEY)
             .agg(
                 F.max("blank").alias("blank"),

@@ -88,7 +88,7 @@ def fetch_run(transport: Transport, request: dict, max_retries: int, backoff: fl
             try:
                 status, body = transport.get(request, page)
             except Exception as exc:
-                status, body = None, json.dumps({"error": f"{type(exc).__name__}: {exc}"[:300]})
+                status, body = None, json.dumps({"error": f"{type(exc).__name__}: {exc}"})
             outcome = page_outcome(status, body)
             if outcome != "failed" or attempt >= max_retries or (status is not None and status not in RETRY_STATUSES):
                 break

@@ -30,33 +30,16 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-# A scan with at least this many splits is parallel enough and never reshuffled.
-SPREAD_BELOW_SPLITS = 16
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that has only a handful of splits over ``min_partitions`` tasks.
-
-    A Parquet row group is the smallest unit a scan can split, so a table
-    written as one row group is read by one task, and every CPU-heavy step
-    before the first shuffle (JSON decoding, regular expressions) would run
-    serially. Such a scan is redistributed round robin to the cluster's
-    parallelism (or ``min_partitions``). Scans with ``SPREAD_BELOW_SPLITS``
-    or more splits, which every large table has, are returned unchanged, so
-    a big table is never shuffled just to match a large cluster.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= min(target, SPREAD_BELOW_SPLITS):
-        return df
-    return df.repartition(target)
-
-
 def read_input_table(
-    spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None
+    spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None
 ) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with its declared schema, spread over the cluster."""
+    """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
+
+    ``partitions`` deals the rows out to that many tasks, for a table stored as a few large row
+    groups that feeds costly steps.
+    """
     df = read_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TABLE_SCHEMAS.get(name))
-    return spread(df, min_partitions)
+    return df.repartition(partitions) if partitions else df
 
 
 class _FileSystem:

@@ -190,3 +190,30 @@ def test_learned_sentiment_auc(spark, scale):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_positive", labelCol="label").evaluate(joined)
     assert auc >= 0.8
     assert out.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
+
+
+def test_each_factory_gives_its_own_scores(spark):
+    from pyspark.sql import types as T
+
+    from reviewlake.operators.inference import batch_inference
+
+    class Constant:
+        def __init__(self, value):
+            self.value = value
+
+        def predict(self, texts):
+            return [{"p": self.value} for _ in texts]
+
+    rows = spark.createDataFrame([("m", "1", "a text made up for this test")], "market string, id string, review string")
+    schema = T.StructType([T.StructField("p", T.DoubleType())])
+    for value in (0.1, 0.9):
+        assert batch_inference(rows, lambda value=value: Constant(value), schema).first().p == value
+
+
+def test_themes_use_every_word(spark):
+    from reviewlake.operators.learning import discover_topic_labels
+
+    # Two themes of made-up reviews.
+    rows = [("m", str(i), "login password reset" if i % 2 else "coffee points reward") for i in range(40)]
+    found = discover_topic_labels(spark.createDataFrame(rows, "market string, id string, review string"), k=2, top_terms=3).collect()
+    assert {tuple(sorted(r.top_terms)) for r in found} == {("login", "password", "reset"), ("coffee", "points", "reward")}
