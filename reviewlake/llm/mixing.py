@@ -144,7 +144,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: every column of ``docs``, one row for each epoch that takes words of it.
 
     A document taken whole keeps its text; of one taken in part, the taken words remain, in order,
-    with single spaces between them.
+    with single spaces between them. Rows alike in id and text count as one document.
     """
     _, pieces = mix(docs, **options)
     taken = pieces.groupBy("doc_id", "key", "epoch").agg(
