@@ -2,19 +2,21 @@
 
 Each text is reduced to 64 samples of its five-word shingles, drawn so that two texts draw the
 same sample with the probability of their weighted Jaccard similarity. Sixteen bands of four
-samples name candidates. In every band the texts of a bucket are compared with its first and last
-member, never all with all, and a link counts once the exact weighted similarity of the two texts
-reaches the threshold. Connected links form a class.
+samples name candidates. In every band the texts of a bucket are first compared with its first and
+last member. While a bucket still holds several classes, each of its texts is then compared with the
+one of another class whose samples are closest, until a round finds no link. A link counts once the
+exact weighted similarity of the two texts reaches the threshold. Connected links form a class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import staged
@@ -26,6 +28,10 @@ COUNTERS, PARTS = 1 << 18, 16
 # A shingle found once weighs 1; one found in every document weighs less by this share. It stays
 # small so that texts with thousands of near copies, whose shingles are common, remain similar.
 COMMON_DISCOUNT = 0.2
+# A sketch keeps the lowest bits of all 64 samples, one 64-bit number per bit. Texts of similarity
+# 0.8 differ in 12 samples on average, with a deviation of 3.1; more than 28 is five deviations off.
+SKETCH_BITS, MOST_DIFFERENT = 4, 28
+BLOCK = 4096
 
 
 class Sampler:
@@ -146,6 +152,43 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def end_pairs(texts: DataFrame) -> DataFrame:
+    """Every text with the first and the last text of each of its buckets, as ``a > b``."""
+    banded = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    ends = banded.groupBy("band", "key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
+    near = banded.join(ends, ["band", "key"]).select("doc_id", F.explode(F.array("lo", "hi")).alias("other")).where("doc_id != other")
+    return near.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
+
+
+def classed(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``texts`` with the class each belongs to so far."""
+    named = texts.join(classes, texts.doc_id == classes.id, "left")
+    return staged(named.select(*texts.columns, F.coalesce("class_id", "doc_id").alias("class_id")), "near")
+
+
+def closest_pairs(texts: DataFrame) -> DataFrame:
+    """Every text with the closest text of another class in each of its buckets, as ``a > b``.
+
+    Buckets whose texts are all in one class have nothing left to find and drop out first, so
+    groups of copies, however large, add no pair. Sketches are compared inside the join, and a
+    large bucket is split into blocks of one side, so no task holds all of it against itself.
+    """
+    banded = texts.select("doc_id", "class_id", "sketch", F.posexplode("bands").alias("band", "key"))
+    ends = banded.groupBy("band", "key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi"), F.count("*").alias("n"))
+    blocks = ends.where("lo < hi").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    rest = staged(banded.join(blocks, ["band", "key"]), "near")
+    left = rest.select(
+        "band", "key", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.col("doc_id").alias("a"), F.col("class_id").alias("class_a"), F.col("sketch").alias("s")
+    )
+    right = rest.select(
+        "band", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("doc_id").alias("b"), F.col("class_id").alias("class_b"), F.col("sketch").alias("t")
+    )
+    differ = reduce(Column.bitwiseOR, [F.col("s")[i].bitwiseXOR(F.col("t")[i]) for i in range(SKETCH_BITS)])
+    met = left.join(right, ["band", "key", "block"]).where("class_a != class_b").select("band", "a", "b", F.bit_count(differ).alias("differ"))
+    nearest = met.where(F.col("differ") <= MOST_DIFFERENT).groupBy("band", "a").agg(F.min(F.struct("differ", "b")).alias("n"))
+    return nearest.select(F.greatest("a", "n.b").alias("a"), F.least("a", "n.b").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -173,28 +216,39 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 bands = np.zeros((len(owner), BANDS), np.uint64)
                 for r in range(ROWS):
                     bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + samples[:, r::ROWS])
-                yield pd.DataFrame({"doc_id": ids[part][owner], "k1": keys[0], "k2": keys[1], "bands": list(bands.view(np.int64))})
+                bits = [np.packbits((samples >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1).view(np.int64) for i in range(SKETCH_BITS)]
+                yield pd.DataFrame(
+                    {"doc_id": ids[part][owner], "k1": keys[0], "k2": keys[1], "bands": list(bands.view(np.int64)), "sketch": list(np.hstack(bits))}
+                )
 
-    rows = staged(docs.where("text is not null and doc_id is not null").mapInPandas(sample, "doc_id long, k1 long, k2 long, bands array<long>"), "near")
+    rows = staged(docs.where("text is not null and doc_id is not null").mapInPandas(sample, "doc_id long, k1 long, k2 long, bands array<long>, sketch array<long>"), "near")
     # Texts with the same words are one text from here on, named by its first document.
-    texts = staged(rows.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "bands")).alias("f")).select("k1", "k2", "f.*"), "near")
-    banded = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    ends = banded.groupBy("band", "key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    near = banded.join(ends, ["band", "key"]).select("doc_id", F.explode(F.array("lo", "hi")).alias("other")).where("doc_id != other")
-    pairs = staged(near.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct(), "near")
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bodies = staged(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), "near")
-    both = pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
+    texts = staged(rows.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("f")).select("k1", "k2", "f.*"), "near")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` whose texts are similar enough."""
+        pairs = staged(pairs.distinct(), "near")
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        bodies = staged(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), "near")
+        both = pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
+        )
+        return both.mapInPandas(verify, "a long, b long")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [similarity(x, y, shared.value) >= least for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
             yield batch.loc[alike, ["a", "b"]]
 
-    classes = connected(both.mapInPandas(verify, "a long, b long"))
-    named = texts.join(classes, texts.doc_id == classes.id, "left").select("k1", "k2", F.coalesce("class_id", "doc_id").alias("class_id"))
+    joined = classed(texts, connected(linked(end_pairs(texts))))
+    while True:
+        between = staged(linked(closest_pairs(joined)), "near")
+        if between.isEmpty():
+            break
+        names = joined.select("doc_id", "class_id")
+        both = between.join(names.toDF("a", "class_a"), "a").join(names.toDF("b", "class_b"), "b")
+        merged = connected(both.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).toDF("class_id", "merged")
+        joined = staged(joined.join(merged, "class_id", "left").withColumn("class_id", F.coalesce("merged", "class_id")).drop("merged"), "near")
+    named = joined.select("k1", "k2", "class_id")
     found = rows.select("doc_id", "k1", "k2").join(named, ["k1", "k2"]).groupBy(F.col("doc_id").alias("d")).agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(found, F.col("doc_id") == F.col("d"), "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

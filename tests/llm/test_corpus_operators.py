@@ -64,6 +64,35 @@ def test_near_duplicates_share_a_class(docs):
     assert classes == {i: 0 if i < 3 else i for i in range(11)}
 
 
+def test_similar_texts_between_the_ends_of_a_bucket_are_compared(spark):
+    """Texts 2 and 3 share a bucket with 1 and 4, whose sketches are far; 5 and 6 are in one class already."""
+    near, far, farther = [0] * 4, [-1] * 4, [0x5555555555555555] * 4
+    rows = [(1, 1, far, [7]), (2, 2, near, [7]), (3, 3, near, [7]), (4, 4, farther, [7]), (5, 5, near, [8]), (6, 5, near, [8])]
+    texts = spark.createDataFrame(rows, "doc_id long, class_id long, sketch array<long>, bands array<long>")
+    assert {(r.a, r.b) for r in near_duplicates.closest_pairs(texts).collect()} == {(3, 2)}
+
+
+def test_drifting_edits_match_brute_force_classes(spark):
+    """Each text edits some words of an earlier one, so links join texts far from a bucket's ends."""
+    r, texts = random.Random(5), [sentence(50, 120).split()]
+    for i in range(1, 150):
+        edited = list(texts[r.randrange(max(0, i - 12), i)])
+        for place in r.sample(range(120), r.choice([1, 2, 6])):
+            edited[place] = f"edit{i}x{place}"
+        texts.append(edited)
+    ids = r.sample(range(1000), len(texts))
+    rows = [(i, " ".join(t)) for i, t in zip(ids, texts, strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    discount = near_duplicates.rarity(docs)
+    want = {i: i for i in ids}
+    for n, (i, a) in enumerate(rows):
+        for j, b in rows[:n]:
+            if want[i] != want[j] and near_duplicates.similarity(a, b, discount) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = {k: low if v == high else v for k, v in want.items()}
+    assert {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(docs).collect()} == want
+
+
 def test_benchmark_item_is_found_inside_a_document(spark, docs):
     items = spark.createDataFrame([(7, sentence(2, 60).upper()), (8, sentence(99, 30)), (9, None), (10, "one two")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, items).collect()} == {(7, 7), (8, 7)}
