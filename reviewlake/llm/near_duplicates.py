@@ -3,15 +3,16 @@
 Each text is reduced to 64 samples of its five-word shingles, drawn so that two texts draw the
 same sample with the probability of their weighted Jaccard similarity. Sixteen bands of four
 samples name candidates. In every band the texts of a bucket are first compared with its first and
-last member. While a bucket still holds several classes, each of its texts is then compared with the
-one of another class whose samples are closest, until a round finds no link. A link counts once the
-exact weighted similarity of the two texts reaches the threshold. Connected links form a class.
+last member. Texts whose buckets still hold several classes are then compared with close ones of other
+classes, in rounds, until a round finds no link. A link counts once the exact weighted similarity of
+the two texts reaches the threshold. Connected links form a class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,6 @@ COMMON_DISCOUNT = 0.2
 # A sketch keeps the lowest bits of all 64 samples, one 64-bit number per bit. Texts of similarity
 # 0.8 differ in 12 samples on average, with a deviation of 3.1; more than 28 is five deviations off.
 SKETCH_BITS, MOST_DIFFERENT = 4, 28
-BLOCK = 4096
 
 
 class Sampler:
@@ -88,7 +88,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
     comes from rare shingles and is taken off, so only truly common ones are discounted.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals, n = np.zeros(COUNTERS, np.int64), 0
         for batch in batches:
             texts = list(batch["text"])
@@ -106,7 +106,7 @@ def rarity(docs: DataFrame) -> np.ndarray:
         return pd.DataFrame({"part": [rows["part"][0]], "task": [rows["task"][0] // 512], "n": [rows["n"].sum()], "totals": [total.tobytes()]})
 
     schema = "part int, task int, n long, totals binary"
-    sums = docs.select("text").mapInPandas(count, schema)
+    sums = docs.select("text").mapInPandas(tally, schema)
     sums = sums.groupBy("part", F.floor(F.col("task") / 512)).applyInPandas(add, schema)
     rows = sums.groupBy("part").applyInPandas(add, schema).orderBy("part").collect()
     if not rows:
@@ -166,27 +166,27 @@ def classed(texts: DataFrame, classes: DataFrame) -> DataFrame:
     return staged(named.select(*texts.columns, F.coalesce("class_id", "doc_id").alias("class_id")), "near")
 
 
-def closest_pairs(texts: DataFrame) -> DataFrame:
-    """Every text with the closest text of another class in each of its buckets, as ``a > b``.
+def closest_pairs(texts: DataFrame, turn: int) -> DataFrame:
+    """Texts whose buckets hold several classes, each with close texts of another class, as ``a > b``.
 
-    Buckets whose texts are all in one class have nothing left to find and drop out first, so
-    groups of copies, however large, add no pair. Sketches are compared inside the join, and a
-    large bucket is split into blocks of one side, so no task holds all of it against itself.
+    Buckets that ended in one class drop out first, so groups of copies add no pair. The other texts
+    are dealt again by every two bands they have, and compared by sketch with two members of each
+    such finer bucket, drawn anew every ``turn``. The closest one for each band is kept, so the pairs
+    grow with the texts, not with the square of a bucket.
     """
-    banded = texts.select("doc_id", "class_id", "sketch", F.posexplode("bands").alias("band", "key"))
-    ends = banded.groupBy("band", "key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi"), F.count("*").alias("n"))
-    blocks = ends.where("lo < hi").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rest = staged(banded.join(blocks, ["band", "key"]), "near")
-    left = rest.select(
-        "band", "key", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.col("doc_id").alias("a"), F.col("class_id").alias("class_a"), F.col("sketch").alias("s")
-    )
-    right = rest.select(
-        "band", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("doc_id").alias("b"), F.col("class_id").alias("class_b"), F.col("sketch").alias("t")
-    )
-    differ = reduce(Column.bitwiseOR, [F.col("s")[i].bitwiseXOR(F.col("t")[i]) for i in range(SKETCH_BITS)])
-    met = left.join(right, ["band", "key", "block"]).where("class_a != class_b").select("band", "a", "b", F.bit_count(differ).alias("differ"))
-    nearest = met.where(F.col("differ") <= MOST_DIFFERENT).groupBy("band", "a").agg(F.min(F.struct("differ", "b")).alias("n"))
-    return nearest.select(F.greatest("a", "n.b").alias("a"), F.least("a", "n.b").alias("b"))
+    banded = texts.select("doc_id", "class_id", F.posexplode("bands").alias("band", "key"))
+    several = banded.groupBy("band", "key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
+    still_open = banded.join(several.select("band", "key"), ["band", "key"], "left_semi").select("doc_id").distinct()
+    first = texts.join(still_open, "doc_id", "left_semi").select("doc_id", "class_id", "sketch", "bands", F.posexplode("bands").alias("i", "x"))
+    dealt = first.select("doc_id", "class_id", "sketch", "i", "x", F.posexplode("bands").alias("j", "y")).where("i <= j")
+    dealt = dealt.select("doc_id", "class_id", "sketch", "i", F.xxhash64("i", "x", "j", "y").alias("bucket"))
+    member = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)).alias("draw"), "doc_id", "class_id", "sketch")
+    drawn = dealt.groupBy("bucket").agg(F.array(F.min(member), F.max(member)).alias("drawn"), F.count("*").alias("n")).where("n > 1")
+    met = dealt.join(drawn, "bucket").select("doc_id", "class_id", "sketch", "i", F.explode("drawn").alias("o")).where("class_id != o.class_id")
+    differ = F.bit_count(reduce(Column.bitwiseOR, [F.col("sketch")[k].bitwiseXOR(F.col("o.sketch")[k]) for k in range(SKETCH_BITS)]))
+    near = met.select("doc_id", "i", F.struct(differ.alias("differ"), "o.doc_id").alias("o")).where(F.col("o.differ") <= MOST_DIFFERENT)
+    nearest = near.groupBy("doc_id", "i").agg(F.min("o").alias("o"))
+    return nearest.select(F.greatest("doc_id", "o.doc_id").alias("a"), F.least("doc_id", "o.doc_id").alias("b"))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -241,8 +241,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
             yield batch.loc[alike, ["a", "b"]]
 
     joined = classed(texts, connected(linked(end_pairs(texts))))
-    while True:
-        between = staged(linked(closest_pairs(joined)), "near")
+    for turn in count():
+        between = staged(linked(closest_pairs(joined, turn)), "near")
         if between.isEmpty():
             break
         names = joined.select("doc_id", "class_id")

@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.llm import contamination, languages, mixing, near_duplicates, pages, quality, repeated_lines, repeated_strings, token_files, toxicity
@@ -69,7 +71,8 @@ def test_similar_texts_between_the_ends_of_a_bucket_are_compared(spark):
     near, far, farther = [0] * 4, [-1] * 4, [0x5555555555555555] * 4
     rows = [(1, 1, far, [7]), (2, 2, near, [7]), (3, 3, near, [7]), (4, 4, farther, [7]), (5, 5, near, [8]), (6, 5, near, [8])]
     texts = spark.createDataFrame(rows, "doc_id long, class_id long, sketch array<long>, bands array<long>")
-    assert {(r.a, r.b) for r in near_duplicates.closest_pairs(texts).collect()} == {(3, 2)}
+    found = [near_duplicates.closest_pairs(texts, turn) for turn in range(8)]
+    assert {(r.a, r.b) for r in reduce(DataFrame.union, found).collect()} == {(3, 2)}
 
 
 def test_drifting_edits_match_brute_force_classes(spark):
