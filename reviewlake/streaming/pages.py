@@ -19,7 +19,8 @@ event-time watermark, since an old review may be edited at any time.
 
 Every write goes to a new table version and the winner state is written
 last, so a batch replayed after a failure recomputes the same changes and
-merges them again with the same result.
+merges them again with the same result. The keys a batch inserts are listed
+under its id before the merge, so a replay still enriches them.
 """
 
 from __future__ import annotations
@@ -146,9 +147,13 @@ class PageStreamJob:
         """Upsert the changed winners into ``reviews``; returns the keys newly inserted."""
         before = self.store.read("reviews")
         source = changed.select(*REVIEW_COLUMNS)
+        # Once merged, new keys look like old ones, so a replay must find the list made before.
+        keys = f"batch_inserted/{int(batch_id)}"
+        if not self.store.has(keys):
+            self.store.write(source.select(*KEY).join(before.select(*KEY), KEY, "left_anti"), keys)
         merged = upsert(before, source, KEY, stage_source=False)
         self.store.write(merged.select(*REVIEW_COLUMNS), "reviews", partition_by=["market"])
-        return source.select(*KEY).join(before.select(*KEY), KEY, "left_anti")
+        return self.store.read(keys)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.state.record_landing(batch, batch_id)
@@ -159,10 +164,8 @@ class PageStreamJob:
         previous = self.state.winners()
         if self.maintain_reviews:
             inserted = self.merge_reviews(changed, batch_id)
-            if self.on_inserted is not None:
-                inserted = self.store.write(inserted, "batch_inserted")
-                if not inserted.isEmpty():
-                    self.on_inserted(self.store, inserted, batch_id)
+            if self.on_inserted is not None and not inserted.isEmpty():
+                self.on_inserted(self.store, inserted, batch_id)
         if self.on_changed is not None:
             self.on_changed(self.store, changed, previous, batch_id)
         self.state.save_winners(changed)
@@ -189,35 +192,26 @@ class PageStreamJob:
 def daily_counts_updater(table: str = "daily_review_counts"):
     """Maintain distinct keys per (market, review day) from changed winners.
 
-    A key counts on the day of its current winner's parsable date; when a
-    late or edited record moves it, the old day loses one and the new day
-    gains one, and only the affected (market, day) rows are rewritten.
+    A key counts on the day of its current winner's parsable date. The days
+    that changed keys leave or enter are counted anew from the winners, so a
+    replayed batch gives the same counts; all other days stay as they are.
     """
 
     def update(store: TableStore, changed: DataFrame, previous: DataFrame | None, batch_id: int) -> None:
-        new_days = changed.select(*KEY, review_day(F.col("date")).alias("day"))
-        plus = new_days.where(F.col("day").isNotNull()).groupBy("market", "day").agg(F.count(F.lit(1)).alias("d"))
-        parts = [plus]
+        now = changed.select(*KEY, review_day(F.col("date")).alias("day"))
+        touched = now.select("market", "day")
         if previous is not None:
-            old = previous.join(changed.select(*KEY), KEY, "left_semi").select(
-                *KEY, review_day(F.col("date")).alias("day")
-            )
-            parts.append(
-                old.where(F.col("day").isNotNull()).groupBy("market", "day").agg((-F.count(F.lit(1))).alias("d"))
-            )
-        delta = parts[0]
-        for p in parts[1:]:
-            delta = delta.unionByName(p)
-        delta = delta.groupBy("market", "day").agg(F.sum("d").alias("d"))
-        if store.has(table):
-            current = store.read(table)
-        else:
-            current = store.spark.createDataFrame([], "market string, day date, reviews bigint")
-        touched = delta.join(current, ["market", "day"], "left").select(
-            "market", "day", (F.coalesce(F.col("reviews"), F.lit(0)) + F.col("d")).cast("bigint").alias("reviews")
+            before = previous.select(*KEY, review_day(F.col("date")).alias("day"))
+            keys = changed.select(*KEY)
+            touched = touched.unionByName(before.join(keys, KEY, "left_semi").select("market", "day"))
+            now = now.unionByName(before.join(keys, KEY, "left_anti"))
+        touched = touched.where(F.col("day").isNotNull()).distinct()
+        counts = now.join(touched, ["market", "day"], "left_semi").groupBy("market", "day").agg(
+            F.count(F.lit(1)).alias("reviews")
         )
-        merged = upsert(current, touched, ["market", "day"], stage_source=False).where(F.col("reviews") > 0)
-        store.write(merged.select("market", "day", "reviews"), table)
+        if store.has(table):
+            counts = counts.unionByName(store.read(table).join(touched, ["market", "day"], "left_anti"))
+        store.write(counts.select("market", "day", "reviews"), table)
 
     return update
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from reviewlake.operators import inference as infer
 from reviewlake.operators import topics
-from reviewlake.schemas import REVIEWS_SCHEMA, SENTIMENT_SCHEMA
+from reviewlake.schemas import PAGES_SCHEMA, REVIEWS_SCHEMA, SENTIMENT_SCHEMA
 from reviewlake.sources.tables import TableStore
+from reviewlake.streaming.pages import PageStreamJob, daily_counts_updater
 from reviewlake.streaming.sentiment import SentimentStreamJob
 
 
@@ -66,3 +70,52 @@ def test_stream_scores_each_key_once_and_retries(spark, scratch):
     again = SentimentStreamJob(store, f"{scratch}/work/state").run(landing, f"{scratch}/work/checkpoint")
     assert again.count() == 4
     assert out.where(F.col("id").isNull()).count() == 0
+
+
+class _StoppingStore(TableStore):
+    """Fails right after the write that ``left`` counts down to."""
+
+    left = 0
+
+    def write(self, df, name, partition_by=None):
+        out = super().write(df, name, partition_by)
+        self.left -= 1
+        if self.left == 0:
+            raise InterruptedError(name)
+        return out
+
+
+def _landed(spark, run, day, reviews):
+    body = json.dumps({"reviews": [{"id": i, "date": d} for i, d in reviews]})
+    return spark.createDataFrame([(run, "m", "1", None, 1, 200, body, day)], PAGES_SCHEMA)
+
+
+def test_replay_after_a_stop_at_any_write(spark, scratch):
+    """A batch stopped after any of its writes and replayed leaves the same reviews, keys to score and counts."""
+    first = _landed(spark, "f1", dt.datetime(2024, 2, 1), [("a", "2024-01-01T00:00:00"), ("b", "2024-01-02T00:00:00")])
+    second = _landed(spark, "f2", dt.datetime(2024, 2, 2), [("a", "2024-01-02T00:00:00"), ("c", "2024-01-03T00:00:00")])
+    stops, stopped = 0, True
+    while stopped:
+        stops += 1
+        root = f"{scratch}/{stops}"
+        store, inserted = _StoppingStore(spark, f"{root}/tables"), set()
+        store.write(spark.createDataFrame([], REVIEWS_SCHEMA), "reviews")
+
+        def score(_, keys, batch_id, inserted=inserted):
+            inserted |= {r.id for r in keys.collect()}
+
+        job = PageStreamJob(store, f"{root}/state", on_inserted=score, on_changed=daily_counts_updater())
+        job.process_batch(first, 0)
+        inserted.clear()
+        store.left = stops
+        try:
+            job.process_batch(second, 1)
+            stopped = False
+        except InterruptedError as stop:
+            last = str(stop)
+            job.process_batch(second, 1)
+        assert sorted(r.id for r in store.read("reviews").collect()) == ["a", "b", "c"]
+        assert inserted == {"c"}
+        counts = {(str(r.day), r.reviews) for r in store.read("daily_review_counts").collect()}
+        assert counts == {("2024-01-02", 2), ("2024-01-03", 1)}
+    assert last == "key_winners"
