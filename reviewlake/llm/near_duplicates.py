@@ -4,15 +4,15 @@ Each text is reduced to 64 samples of its five-word shingles, drawn so that two
 same sample with the probability of their weighted Jaccard similarity. Sixteen bands of four
 samples name candidates. In every band the texts of a bucket are first compared with its first and
 last member. Texts whose buckets still hold several classes are then compared with close ones of other
-classes, in rounds, until a round finds no link. A link counts once the exact weighted similarity of
-the two texts reaches the threshold. Connected links form a class.
+classes, which joins most of what belongs together. For those still open after that, an exact join on
+their rarest shingles finds every link that is left. A link counts once the exact weighted similarity
+of the two texts reaches the threshold. Connected links form a class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -81,12 +81,8 @@ def _counter(shingle: np.ndarray) -> np.ndarray:
     return (shingle & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
-def rarity(docs: DataFrame) -> np.ndarray:
-    """Weight factor of shingles by the share of all documents that hold them.
-
-    Documents are counted in a fixed number of hashed counters. What a counter holds on average
-    comes from rare shingles and is taken off, so only truly common ones are discounted.
-    """
+def holders(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of documents, and how many hold each shingle, in a fixed number of hashed counters."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals, n = np.zeros(COUNTERS, np.int64), 0
@@ -110,12 +106,21 @@ def rarity(docs: DataFrame) -> np.ndarray:
     sums = sums.groupBy("part", F.floor(F.col("task") / 512)).applyInPandas(add, schema)
     rows = sums.groupBy("part").applyInPandas(add, schema).orderBy("part").collect()
     if not rows:
-        return np.ones(COUNTERS)
-    n, totals = max(1, rows[0].n), np.concatenate([np.frombuffer(r.totals, np.int64) for r in rows])
+        return 0, np.zeros(COUNTERS, np.int64)
+    return rows[0].n, np.concatenate([np.frombuffer(r.totals, np.int64) for r in rows])
+
+
+def rarity(docs: DataFrame) -> np.ndarray:
+    """Weight factor of shingles by the share of all documents that hold them.
+
+    What a counter holds on average comes from rare shingles and is taken off, so only truly common
+    ones are discounted.
+    """
+    n, totals = holders(docs)
     usual = np.median(totals)
     above = totals - usual
     common = above > 6 * np.sqrt(usual + 1) + 1
-    return np.where(common, 1 - COMMON_DISCOUNT * np.log1p(np.maximum(above, 0)) / np.log1p(n), 1.0)
+    return np.where(common, 1 - COMMON_DISCOUNT * np.log1p(np.maximum(above, 0)) / np.log1p(max(1, n)), 1.0)
 
 
 def similarity(a: str, b: str, discount: np.ndarray) -> float:
@@ -166,6 +171,13 @@ def classed(texts: DataFrame, classes: DataFrame) -> DataFrame:
     return staged(named.select(*texts.columns, F.coalesce("class_id", "doc_id").alias("class_id")), "near")
 
 
+def open_texts(texts: DataFrame) -> DataFrame:
+    """``doc_id`` of the texts that share a bucket with a text of another class."""
+    banded = texts.select("doc_id", "class_id", F.posexplode("bands").alias("band", "key"))
+    several = banded.groupBy("band", "key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
+    return banded.join(several.select("band", "key"), ["band", "key"], "left_semi").select("doc_id").distinct()
+
+
 def closest_pairs(texts: DataFrame, turn: int) -> DataFrame:
     """Texts whose buckets hold several classes, each with close texts of another class, as ``a > b``.
 
@@ -174,10 +186,7 @@ def closest_pairs(texts: DataFrame, turn: int) -> DataFrame:
     such finer bucket, drawn anew every ``turn``. The closest one for each band is kept, so the pairs
     grow with the texts, not with the square of a bucket.
     """
-    banded = texts.select("doc_id", "class_id", F.posexplode("bands").alias("band", "key"))
-    several = banded.groupBy("band", "key").agg(F.min("class_id").alias("lo"), F.max("class_id").alias("hi")).where("lo < hi")
-    still_open = banded.join(several.select("band", "key"), ["band", "key"], "left_semi").select("doc_id").distinct()
-    first = texts.join(still_open, "doc_id", "left_semi").select("doc_id", "class_id", "sketch", "bands", F.posexplode("bands").alias("i", "x"))
+    first = texts.join(open_texts(texts), "doc_id", "left_semi").select("doc_id", "class_id", "sketch", "bands", F.posexplode("bands").alias("i", "x"))
     dealt = first.select("doc_id", "class_id", "sketch", "i", "x", F.posexplode("bands").alias("j", "y")).where("i <= j")
     dealt = dealt.select("doc_id", "class_id", "sketch", "i", F.xxhash64("i", "x", "j", "y").alias("bucket"))
     member = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)).alias("draw"), "doc_id", "class_id", "sketch")
@@ -189,6 +198,58 @@ def closest_pairs(texts: DataFrame, turn: int) -> DataFrame:
     return nearest.select(F.greatest("doc_id", "o.doc_id").alias("a"), F.least("doc_id", "o.doc_id").alias("b"))
 
 
+def rarest(found: np.ndarray, owner: np.ndarray, discount: np.ndarray, held: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each text, of which similar texts share one.
+
+    Returns ``shingle, text, weight, tail, size``: ``size`` is the weight of the whole text and
+    ``tail`` that of the shingle and all more common ones. Texts of similarity ``least`` share at
+    least that part of either's weight, so their first common shingle has such a tail in both.
+    """
+    shingle, text, weight = weighted(found, owner, discount)
+    order = np.lexsort((shingle, held[_counter(shingle)], text))
+    shingle, text, weight = shingle[order], text[order], weight[order]
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    n = np.diff(np.append(starts, len(text)))
+    before = np.cumsum(weight) - weight
+    size = np.repeat(np.add.reduceat(weight, starts), n)
+    tail = size - before + np.repeat(before[starts], n)
+    keep = tail >= least * size - 1e-6
+    return shingle[keep], text[keep], weight[keep], tail[keep], size[keep]
+
+
+def rarest_pairs(texts: DataFrame, discount: np.ndarray, least: float) -> DataFrame:
+    """All pairs ``a > b`` of different classes that can reach the similarity ``least``.
+
+    ``texts`` holds ``doc_id, class_id, text``. Texts of one class are never paired, and a pair drops
+    out if its shared rare shingles and all that follows them can't make up the weight it needs.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((discount, holders(texts)[1]))
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bodies = list(batch["text"])
+            for part in chunks(bodies):
+                found, owner = shingles(*words(bodies[part]), short=True)
+                if len(found):
+                    shingle, text, weight, tail, size = rarest(found, owner, *shared.value, least)
+                    ids, classes = (batch[c].to_numpy()[part][text] for c in ("doc_id", "class_id"))
+                    yield pd.DataFrame({"shingle": shingle.view(np.int64), "doc_id": ids, "class_id": classes, "weight": weight, "tail": tail, "size": size})
+
+    rows = staged(texts.mapInPandas(begin, "shingle long, doc_id long, class_id long, weight double, tail double, size double"), "near")
+    several = rows.groupBy("shingle").agg(F.min("class_id").alias("lowest"), F.max("class_id").alias("hi")).where("lowest < hi").drop("hi")
+    rows = staged(rows.join(several, "shingle"), "near")
+    # The lowest class of a shingle, often a large one, stands on one side only.
+    x, y = rows.where("class_id > lowest").alias("x"), rows.alias("y")
+    needed = (F.col("x.size") + F.col("y.size")) * (least / (1 + least)) - 1e-6
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class_id") > F.col("y.class_id")) & (F.least("x.tail", "y.tail") >= needed))
+    met = met.select(
+        F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"), needed.alias("needed"),
+        F.least("x.weight", "y.weight").alias("weight"), F.least(F.expr("x.tail - x.weight"), F.expr("y.tail - y.weight")).alias("rest"),
+    )
+    most = met.groupBy("a", "b").agg((F.sum("weight") + F.min("rest")).alias("most"), F.min("needed").alias("needed"))
+    return most.where("most >= needed").select("a", "b")
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -240,15 +301,18 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
             alike = [similarity(x, y, shared.value) >= least for x, y in zip(batch["text_a"], batch["text_b"], strict=True)]
             yield batch.loc[alike, ["a", "b"]]
 
+    def merged(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``texts`` with the classes joined that the similar ones of the pairs link."""
+        names = texts.select("doc_id", "class_id")
+        both = linked(pairs).join(names.toDF("a", "class_a"), "a").join(names.toDF("b", "class_b"), "b")
+        joint = connected(both.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).toDF("class_id", "joint")
+        return staged(texts.join(joint, "class_id", "left").withColumn("class_id", F.coalesce("joint", "class_id")).drop("joint"), "near")
+
     joined = classed(texts, connected(linked(end_pairs(texts))))
-    for turn in count():
-        between = staged(linked(closest_pairs(joined, turn)), "near")
-        if between.isEmpty():
-            break
-        names = joined.select("doc_id", "class_id")
-        both = between.join(names.toDF("a", "class_a"), "a").join(names.toDF("b", "class_b"), "b")
-        merged = connected(both.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))).toDF("class_id", "merged")
-        joined = staged(joined.join(merged, "class_id", "left").withColumn("class_id", F.coalesce("merged", "class_id")).drop("merged"), "near")
+    joined = merged(joined, closest_pairs(joined, 0))
+    left = joined.join(open_texts(joined), "doc_id", "left_semi").select("doc_id", "class_id").dropDuplicates(["doc_id"])
+    left = staged(left.join(docs.where("text is not null").dropDuplicates(["doc_id"]), "doc_id"), "near")
+    joined = merged(joined, rarest_pairs(left, discount, least))
     named = joined.select("k1", "k2", "class_id")
     found = rows.select("doc_id", "k1", "k2").join(named, ["k1", "k2"]).groupBy(F.col("doc_id").alias("d")).agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(found, F.col("doc_id") == F.col("d"), "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -96,6 +96,17 @@ def test_drifting_edits_match_brute_force_classes(spark):
     assert {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(docs).collect()} == want
 
 
+def test_near_copies_in_a_large_group_of_similar_texts_are_found(spark):
+    """All texts share most of their words, but only texts 2k and 2k + 1 for k < 20 are similar enough."""
+    shared, rows = sentence(60, 124), []
+    for i in range(1200):
+        both = sentence(1000 + i // 2, 10) if i < 40 else sentence(3000 + i, 10)
+        rows.append((i, f"{shared} {both} {sentence(5000 + i, 9)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert classes == {i: i - i % 2 if i < 40 else i for i in range(1200)}
+
+
 def test_benchmark_item_is_found_inside_a_document(spark, docs):
     items = spark.createDataFrame([(7, sentence(2, 60).upper()), (8, sentence(99, 30)), (9, None), (10, "one two")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, items).collect()} == {(7, 7), (8, 7)}
