@@ -24,8 +24,9 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements whose content is never text of the page.
-SILENT_TAGS = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+# Elements whose content is never text of the page. A head is none: all it may hold is silent by
+# itself, and a page can leave out its end tag.
+SILENT_TAGS = frozenset("button iframe noscript object script select style svg template textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What containers are called, as tag, class or id.
 BOILERPLATE = (
@@ -49,22 +50,36 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    def __init__(self) -> None:
+    """Collects the blocks of a page, and in ``unclosed`` where silent elements without an end tag start.
+
+    Only a second reading, which is given those places, can end such an element at the next block.
+    """
+
+    def __init__(self, endless: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.endless = endless
+        self.unclosed: set[tuple[int, int]] = set()
+        # Open silent elements: tag, number of block elements around it, place in the page.
+        self.silent: list[tuple[str, int, tuple[int, int]]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.linked = self.silent = self.in_link = 0
+        self.linked = self.in_link = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.blocks.append(Block(tuple(n for _, names in self.open for n in names), text, self.linked))
         self.parts, self.linked = [], 0
+        self.silent = [s for s in self.silent if s[2] not in self.endless]
+
+    def leave_unclosed(self, left: list[tuple[str, int, tuple[int, int]]]) -> None:
+        self.unclosed.update(place for _, _, place in left)
+        self.silent = [s for s in self.silent if s not in left]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT_TAGS:
-            self.silent += 1
+            self.silent.append((tag, len(self.open), self.getpos()))
         elif tag == "br":
             self.parts.append(" ")
         elif tag == "a":
@@ -84,13 +99,17 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in SILENT_TAGS:
-            self.silent = max(0, self.silent - 1)
+            at = next((i for i in range(len(self.silent) - 1, -1, -1) if self.silent[i][0] == tag), None)
+            if at is not None:
+                self.leave_unclosed(self.silent[at + 1 :])
+                del self.silent[at:]
         elif tag == "a":
             self.in_link = 0
         elif tag in BLOCK_TAGS:
             self.end_block()
             at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
             if at is not None:
+                self.leave_unclosed([s for s in self.silent if s[1] > at])
                 del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -100,11 +119,17 @@ class _Blocks(HTMLParser):
 
 
 def blocks_of(html: str | None) -> list[Block]:
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    """The blocks of text of a page. A silent element that is never closed ends at the next block."""
+    endless: frozenset[tuple[int, int]] = frozenset()
+    while True:
+        parser = _Blocks(endless)
+        parser.feed(html or "")
+        parser.close()
+        parser.end_block()
+        parser.leave_unclosed(parser.silent)
+        if endless or not parser.unclosed:
+            return parser.blocks
+        endless = frozenset(parser.unclosed)
 
 
 def _hash(word: str, size: int) -> int:

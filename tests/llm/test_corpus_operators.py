@@ -186,6 +186,15 @@ def test_page_text_keeps_the_article_only():
     assert pages.blocks_of(None) == [] and len(model.article([[]])[0]) == 0
 
 
+def test_elements_without_an_end_tag_hide_no_other_text():
+    def texts(html: str) -> list[str]:
+        return [b.text for b in pages.blocks_of(html)]
+
+    assert texts("<html><head><title>T</title><style>p {}</style><body><p>One.</p><p>Two.</p>") == ["One.", "Two."]
+    assert texts("<body><button>Buy<h1>One</h1><div><select><option>a</div><p>Two.</p><noscript>b<p>Three.</p></body>") == ["One", "Two.", "Three."]
+    assert texts("<body><button><div>Buy</div></button><p>One.</p><button>Share</button></body>") == ["One."]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
