@@ -16,27 +16,37 @@ from reviewlake.workers import ship_package
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language; those without a text or a letter go. ``lang`` becomes the language found."""
+    """Documents in a language; those without a text or a letter go. ``lang`` becomes the language found.
+
+    Where no document has both an id and a label there is nothing to learn from, and ``lang`` stays as it is.
+    """
     ship_package(spark)
     model = languages.fit_languages(docs.select("doc_id", "text", "lang"))
+    if not model.families:
+        return docs.where(languages.has_letter(F.col("text")))
     found = free_name(docs, "found")
     judged = docs.withColumn(found, languages.language_of(F.col("text"), model)["lang_pred"])
     return judged.where(F.col(found) != languages.UNDETERMINED).withColumn("lang", F.col(found)).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the smallest id."""
+    """One document of each class of near duplicates: the one with the smallest id.
+
+    Documents without an id belong to no class and all stay.
+    """
     ship_package(spark)
     classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
     heads = classes.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark. One without an id is known by its text."""
     ship_package(spark)
-    leaks = contamination.contaminated(docs.select("doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
-    return docs.join(staged(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
+    leaks = contamination.contaminated(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return keyed.join(staged(leaks.select(F.col("doc_id").alias(key)).distinct(), "leaks"), key, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -188,6 +188,11 @@ def fit_languages(docs: DataFrame, per_language: int = 500, seed: int = 11) -> L
     return train(list(rows["text"]), list(rows["lang"]))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds what ``language_of`` takes for a letter; null for a null text."""
+    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """Struct ``lang_pred, score`` for each text, computed in Arrow batches."""
 

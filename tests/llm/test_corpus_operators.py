@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reviewlake.llm import contamination, languages, mixing, near_duplicates, pages, quality, repeated_lines, repeated_strings, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -195,6 +196,16 @@ def test_elements_without_an_end_tag_hide_no_other_text():
     assert texts("<body><button><div>Buy</div></button><p>One.</p><button>Share</button></body>") == ["One."]
 
 
+def test_corpus_keeps_documents_without_id_or_label(spark, scratch):
+    leak = sentence(70, 30)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = {"a": (1, sentence(71, 40)), "b": (None, sentence(72, 40)), "c": (None, sentence(73, 40)), "leak": (None, f"{sentence(74, 9)} {leak}"), "none": (2, None), "digits": (3, "1 2")}
+    docs = spark.createDataFrame([(i, t, None, name, "x") for name, (i, t) in texts.items()], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, scratch)
+    assert sorted(r.source for r in docs.collect()) == ["a", "b", "c"]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
