@@ -38,7 +38,7 @@ class ItemIndex:
         self.classes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         by_size: dict[int, list[int]] = {}
         for i, s in self.items.items():
-            by_size.setdefault(1 << max(3, int(len(s) - 1).bit_length()), []).append(i)
+            by_size.setdefault(1 << int(len(s) - 1).bit_length(), []).append(i)
         for size, members in by_size.items():
             low = [(self.items[i] >> np.uint64(32)).astype(np.uint32) for i in members]
             self.classes[size] = []

@@ -113,6 +113,13 @@ def test_benchmark_item_is_found_inside_a_document(spark, docs):
     assert {(r.doc_id, r.item_id) for r in contamination.contaminated(docs, items).collect()} == {(7, 7), (8, 7)}
 
 
+def test_items_of_few_words_are_found_in_every_document():
+    items = [sentence(20000 + i, 5 + i % 4) for i in range(2000)]
+    index = contamination.ItemIndex(list(range(2000)), items)
+    texts = [f"{sentence(100 + i, 30)} {item} {sentence(9000 + i, 30)}" for i, item in enumerate(items)]
+    assert [(t, i) for t, i, _, _ in index.search(texts, 0.8)] == [(i, i) for i in range(2000)]
+
+
 def test_quality_counts_and_verdict(docs):
     rows = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert (rows[9].n_words, rows[9].n_repeat_words, rows[9].base_failed) == (5000, 5000, True)
