@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
 from ..workers import ship_package
-from . import contamination, languages, mixing, near_duplicates, pages, quality, repeated_lines, repeated_strings, token_files, toxicity
+from . import contamination, languages, mixing, near_duplicates, pages, piece_codec, quality, repeated_lines, repeated_strings, search, token_files, toxicity, word_runs
 from .common import id_bucket, read_table
 
 
@@ -93,3 +93,45 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return known.join(taken, ["doc_id", "key"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def report_word_runs(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic word runs, the longest one, and digests of all runs and of the text without them.
+
+    Of equally long runs the one that starts first counts, then the one with the shortest period.
+    """
+    found = docs.select("doc_id", word_runs.word_runs(F.col("text")).alias("w")).select("doc_id", "w.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def piece_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_and_decode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    model = piece_model_file()
+    encoded = documents(spark, tables_dir).select("doc_id", piece_codec.piece_ids(F.col("text"), model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(piece_codec.text_of_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each item of the benchmark."""
+    return search.search(search.index_documents(documents(spark, tables_dir)), read_table(spark, tables_dir, "benchmark"), k=10)
