@@ -153,7 +153,7 @@ def _answer(index: DataFrame, queries: list[Counter], totals: tuple[int, int], w
                 for query, kept in zip(queries, best, strict=True):
                     _read([(tops[t] * n, lists[t][0], lists[t][1] * n) for t, n in query.items() if tops.get(t)], doc_ids, kept, stretch)
         numbers = np.repeat(np.arange(len(best), dtype=np.int32), [len(b.ids) for b in best])
-        columns = [numbers, *(np.concatenate([getattr(b, c) for b in best]) for c in ("ids", "scores"))]
+        columns = [numbers, *(np.concatenate([np.zeros(0, np.int64), *(getattr(b, c) for b in best)]) for c in ("ids", "scores"))]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query", "doc_id", "score"])
 
     return index.select("doc_ids", "lengths", "terms", "held_by", "docs", "counts").mapInArrow(search, "query int, doc_id long, score long")
