@@ -161,7 +161,7 @@ class PieceCodec:
             parts = [list(part) for silent, part in itertools.groupby(ids, self.silent.__contains__) if not silent]
         else:
             parts = [ids]
-        text = "".join([b"".join([self.surfaces[i] for i in part]).decode("utf-8", "reviewlake.one_by_one") for part in parts])
+        text = "".join([b"".join(map(self.surfaces.__getitem__, part)).decode("utf-8", "reviewlake.one_by_one") for part in parts])
         return text[1:] if parts and parts[0] and parts[0][0] in self.spaced else text
 
 
@@ -199,6 +199,6 @@ def text_of_pieces(ids: Column, model_file: str) -> Column:
 
     def decoded(rows: pa.Array) -> pa.Array:
         codec = _codec(name)
-        return pa.array([codec.decode(row.as_py() or []) for row in rows], pa.string())
+        return pa.array([codec.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.string())
 
     return F.arrow_udf(decoded, "string")(ids)
