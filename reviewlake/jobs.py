@@ -323,13 +323,13 @@ def pii_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pii.pii_audit(table(spark, tables_dir, "reviews"))
 
 
-def _market_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def market_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "markets").select(F.col("country_merge").alias("market"))
 
 
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qual.enrichment_coverage(
-        _market_labels(spark, tables_dir),
+        market_labels(spark, tables_dir),
         table(spark, tables_dir, "reviews"),
         table(spark, tables_dir, "sentiment"),
         table(spark, tables_dir, "needs"),
@@ -406,7 +406,7 @@ def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def obt_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the one big table lags the stored reviews, per market."""
-    return qual.obt_freshness(_market_labels(spark, tables_dir), table(spark, tables_dir, "reviews"), obt_rows(spark, tables_dir))
+    return qual.obt_freshness(market_labels(spark, tables_dir), table(spark, tables_dir, "reviews"), obt_rows(spark, tables_dir))
 
 
 def topic_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""The paginated review service as a distributed source.
+"""The paginated review service as a Spark data source.
 
 One request is one fetch run: a market, a comma-separated product list and
 an optional ``start`` date. A run asks for pages 1, 2, ... and ends at the
 first empty page; a failed page (HTTP error, exception, malformed body) is
 retried, then either raises (``on_error="raise"``, the default) or ends the
 run there (``on_error="truncate"``). Pages within a run are fetched in order,
-so parallelism comes from running many requests at once: requests are
-spread over tasks and each task pages through its requests with
-``mapInPandas``. Every response is returned as a landed-page row, including
-the one that ended the run, so landing and ingestion stay separate steps.
+so parallelism comes from running many requests at once: every request is an
+input partition of its own, and its pages reach Spark one by one as they
+arrive, so no task holds a whole run. Every response is returned as a
+landed-page row, including the one that ended the run, so landing and
+ingestion stay separate steps.
 
 The transport is injected: :class:`HttpTransport` talks to the service with
 a bearer token kept inside the transport object, out of query plans and
@@ -25,10 +26,14 @@ import urllib.parse
 import urllib.request
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..schemas import PAGES_SCHEMA
+from ..workers import ship_package
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
@@ -104,47 +109,62 @@ def fetch_run(transport: Transport, request: dict, max_retries: int, backoff: fl
         return
 
 
+class _RequestPartition(InputPartition):
+    def __init__(self, request: dict):
+        self.request = request
+
+
+def _source(requests: list[dict], transport: Transport, max_retries: int, backoff: float, on_error: str) -> type[DataSource]:
+    """A data source whose partitions are ``requests``."""
+
+    class ReviewPages(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "review_pages"
+
+        def schema(self):
+            return PAGES_SCHEMA
+
+        def reader(self, schema):
+            return Reader()
+
+    class Reader(DataSourceReader):
+        def partitions(self):
+            return [_RequestPartition(r) for r in requests]
+
+        def read(self, partition):
+            for page, status, body, at in fetch_run(transport, partition.request, max_retries, backoff, on_error):
+                row = {**partition.request, "page": page, "status": status, "body": body, "fetched_at": at}
+                yield pa.RecordBatch.from_pylist([row], to_arrow_schema(PAGES_SCHEMA))
+
+    return ReviewPages
+
+
 def read_review_api(
     requests: DataFrame,
     transport: Transport,
     max_retries: int = 2,
     backoff: float = 1.0,
     on_error: str = "raise",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Fetch every request's pages; one landed-page row per response.
 
-    ``requests`` has columns fetch_id, market, products and start (null for no bound).
+    ``requests`` has columns fetch_id, market, products and start (null for no bound), one row for
+    each run of the service, such as one per market and day.
     """
     if on_error not in ("raise", "truncate"):
         raise ValueError("on_error must be 'raise' or 'truncate'")
-    from ..workers import ship_package
-
-    ship_package(requests.sparkSession)
-    reqs = requests.select("fetch_id", "market", "products", "start")
-    reqs = reqs.repartition(int(partitions), "fetch_id") if partitions else reqs
-
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            for req in pdf.to_dict("records"):
-                rows = [
-                    {**req, "page": p, "status": s, "body": b, "fetched_at": t}
-                    for p, s, b, t in fetch_run(transport, req, max_retries, backoff, on_error)
-                ]
-                if rows:
-                    yield pd.DataFrame(rows, columns=PAGES_SCHEMA.fieldNames())
-
-    return reqs.mapInPandas(run, PAGES_SCHEMA)
-
-
-def requests_for_markets(
-    spark, starts: DataFrame, products: dict[str, list[int]], run_label: str
-) -> DataFrame:
-    """One request per market from ``incremental_start`` output and the products to fetch."""
-    rows = [(m, ",".join(str(p) for p in ps)) for m, ps in products.items() if ps]
-    prods = spark.createDataFrame(rows, "market string, products string")
-    return prods.join(starts, "market", "left").select(
-        F.concat_ws("-", F.lit(run_label), F.col("market")).alias("fetch_id"), "market", "products", "start"
+    spark = requests.sparkSession
+    ship_package(spark)
+    rows = [r.asDict() for r in requests.select("fetch_id", "market", "products", "start").collect()]
+    if not rows:
+        return spark.createDataFrame([], PAGES_SCHEMA)
+    spark.dataSource.register(_source(rows, transport, max_retries, backoff, on_error))
+    return spark.read.format("review_pages").load()
+
+
+def requests_for_markets(starts: DataFrame, products: list[int], run_label: str) -> DataFrame:
+    """One request for ``products`` per row of ``starts``, the output of ``incremental_start``."""
+    return starts.select(
+        F.concat_ws("-", F.lit(run_label), "market").alias("fetch_id"), "market", F.lit(",".join(map(str, products))).alias("products"), "start"
     )
