@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from . import config
 from .markets import markets_from_table
 from .operators import approx as apx
+from .operators import history as hist
 from .operators import incremental as inc
 from .operators import inference as infer
 from .operators import learning as learn
@@ -24,6 +25,7 @@ from .operators import obt as obt_ops
 from .operators import pages as pg
 from .operators import privacy as pii
 from .operators import quality as qual
+from .operators import regression as reg
 from .operators import reports as rep
 from .operators import sampling as samp
 from .operators import sentiment as sent
@@ -412,3 +414,26 @@ def obt_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic score changes between consecutive scoring runs of the same reviews."""
     return top.topic_score_drift(table(spark, tables_dir, "topic_scores"))
+
+
+# ---------------------------------------------------------------- history and causes
+
+
+def build_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision of each fetched review and when it was current."""
+    return hist.build_review_history(pg.fetched_records(table(spark, tables_dir, "review_pages")))
+
+
+def response_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How ratings move with and without a developer response."""
+    return hist.response_effect(pg.fetched_records(table(spark, tables_dir, "review_pages")))
+
+
+def rating_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The effect of each topic on the star rating, per country."""
+    return reg.rating_drivers(obt_rows(spark, tables_dir))
+
+
+def market_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ratings per market and their change."""
+    return rep.market_rating_trend(table(spark, tables_dir, "reviews"))
