@@ -32,7 +32,7 @@ from .operators import sentiment as sent
 from .operators import similarity as sim
 from .operators import topics as top
 from .operators.merge import upsert
-from .plans import daily, enrich, ingest
+from .plans import daily, enrich, erase, ingest, rescore
 from .plans import obt as obt_plans
 from .schemas import KEY, REVIEW_COLUMNS, SENTIMENT_COLUMNS
 from .sources.tables import TableStore, new_run_dir, read_input_table
@@ -437,3 +437,31 @@ def rating_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly ratings per market and their change."""
     return rep.market_rating_trend(table(spark, tables_dir, "reviews"))
+
+
+# ---------------------------------------------------------------- corrections of stored tables
+
+
+def erase_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase every review that is marked as deleted in some market."""
+    store, _ = run_store(spark, tables_dir, "erase_reviews")
+    return erase.erase_reviews(store, store.read("reviews").where("deleted"))
+
+
+def rescore_edited_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score again the reviews whose text the landed pages changed after they were scored.
+
+    A score belongs to the stored text of its review, or to the first fetched one if none is stored.
+    """
+    store, run_dir = run_store(spark, tables_dir, "rescore_edited_reviews")
+    records = pg.fetched_records(table(spark, tables_dir, "review_pages")).where(pg.has_id(F.col("id")))
+    by_fetch = records.groupBy(*KEY).agg(
+        F.min_by(F.struct("review"), F.struct(*pg.RECORD_ORDER)).alias("first"), F.max_by(F.struct("review"), F.struct(*pg.RECORD_ORDER)).alias("last")
+    )
+    fetched = by_fetch.select(*KEY, F.col("first.review").alias("first"), F.col("last.review").alias("last")).checkpoint()
+    stored = table(spark, tables_dir, "reviews").select(*KEY, "review")
+    first = fetched.join(stored.select(*KEY).distinct(), KEY, "left_anti").select(*KEY, F.col("first").alias("review"))
+    scores = rescore.with_text_prints(upsert_sentiment(spark, tables_dir), stored.unionByName(first))
+    store.write(scores, "sentiment", partition_by=["market"])
+    result = rescore.rescore_edited_reviews(store, run_dir, fetched.select(*KEY, F.col("last").alias("review")))
+    return result.table.select(*SENTIMENT_COLUMNS, "rescored")

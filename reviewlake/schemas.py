@@ -150,6 +150,13 @@ OBT_COLUMNS = (
     + TOPIC_COLUMNS
 )
 
+OBT_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.DoubleType() if c in ("stars", "sentiment_magnitude", "sentiment_score", *TOPIC_COLUMNS) else T.StringType(), True)
+        for c in OBT_COLUMNS
+    ]
+)
+
 TABLE_SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "review_pages": PAGES_SCHEMA,
@@ -160,4 +167,5 @@ TABLE_SCHEMAS = {
     "complaints": COMPLAINTS_SCHEMA,
     "markets": MARKETS_SCHEMA,
     "topic_labels": TOPIC_LABELS_SCHEMA,
+    "obt": OBT_SCHEMA,
 }

@@ -137,31 +137,33 @@ class TableStore:
             return self.initial[name]
         raise KeyError(f"table {name!r} has no version in {self.root} and no initial data")
 
+    def earlier_paths(self, name: str) -> list[str]:
+        """Folders of the versions before the current one, for the caller to remove once nothing reads them."""
+        return [self.version_path(name, v) for v in self._versions(name) if v < (self.current_version(name) or 0)]
+
     def has(self, name: str) -> bool:
         return self.current_version(name) is not None or name in self.initial
 
     def read(self, name: str) -> DataFrame:
         """Current version of a table, scanned with its declared schema.
 
-        A version written by an earlier session is read with the schema in its
-        own Parquet footers, since a merge may have added columns.
+        A version written by an earlier session may hold more columns than declared, since a merge
+        may have added some; those are typed by the files. Folders of a partitioned table name their
+        values without a type, so declared columns always keep the declared one: market ``01`` is text.
         """
         v = self.current_version(name)
-        if v is None:
-            schema = self.schemas.get(name)
-            df = read_parquet(self.spark, self.current_path(name), schema)
-            return df.select(*schema.fieldNames()) if schema is not None else df
-        path = self.version_path(name, v)
-        if name in self._written or name not in self.schemas:
-            schema = self.schemas.get(name)
-            if schema is not None:
-                return read_parquet(self.spark, path, schema).select(*schema.fieldNames())
-        df = read_parquet(self.spark, path)
-        declared = self.schemas.get(name)
-        if declared is not None and set(declared.fieldNames()) <= set(df.columns):
-            extra = [c for c in df.columns if c not in declared.fieldNames()]
-            df = df.select(*declared.fieldNames(), *extra)
-        return df
+        path = self.current_path(name)
+        schema = self.schemas.get(name)
+        if v is not None and name not in self._written:
+            declared = {f.name: f for f in schema or ()}
+            found = read_parquet(self.spark, path).schema
+            extra = [f for f in found if f.name not in declared]
+            if set(declared) <= set(found.names):
+                schema = T.StructType([*declared.values(), *extra])
+            else:
+                schema = T.StructType([declared.get(f.name, f) for f in found])
+        df = read_parquet(self.spark, path, schema)
+        return df.select(*schema.fieldNames()) if schema is not None else df
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return the committed data.

@@ -10,14 +10,14 @@ from reviewlake.operators.regression import rating_drivers
 from reviewlake.schemas import OBT_COLUMNS, REVIEW_COLUMNS, TOPIC_COLUMNS
 
 from .conftest import tables
+from .oracle import normalise
 
 
 def test_open_revisions_are_the_merged_records(spark):
     history = jobs.build_review_history(spark, tables("sf0.01"))
-    current = history.where("valid_to is null").select(*REVIEW_COLUMNS)
-    merged = jobs.dedupe_reviews(spark, tables("sf0.01"))
-    assert current.exceptAll(merged).count() == merged.exceptAll(current).count() == 0
-    assert history.count() > merged.count()
+    current = history.where("valid_to is null").select(*REVIEW_COLUMNS).collect()
+    assert normalise(current) == normalise(jobs.dedupe_reviews(spark, tables("sf0.01")).collect())
+    assert history.count() > len(current) > 0
 
 
 @pytest.mark.parametrize("rows", [1, 5, 400])
