@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from . import config
 from .markets import markets_from_table
 from .operators import approx as apx
+from .operators import distil
 from .operators import history as hist
 from .operators import incremental as inc
 from .operators import inference as infer
@@ -34,6 +35,7 @@ from .operators import topics as top
 from .operators.merge import upsert
 from .plans import daily, enrich, erase, ingest, rescore
 from .plans import obt as obt_plans
+from .plans.staging import stage
 from .schemas import KEY, REVIEW_COLUMNS, SENTIMENT_COLUMNS
 from .sources.tables import TableStore, new_run_dir, read_input_table
 
@@ -122,7 +124,9 @@ def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.quarantine_bad_reviews(pg.fetched_records(table(spark, tables_dir, "review_pages")))
+    """Write the fetched records that cannot be merged or dated to an output of their own."""
+    bad = pg.quarantine_bad_reviews(pg.fetched_records(table(spark, tables_dir, "review_pages")))
+    return stage(bad, f"{new_run_dir(spark, 'quarantine')}/quarantine")
 
 
 def refetch_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +207,9 @@ def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_failed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sent.rejected_keys_report(table(spark, tables_dir, "sentiment_staged"))
+    """Write the attempts of keys that never succeeded (id, market, error) and count them."""
+    store, run_dir = run_store(spark, tables_dir, "split_failed_rows")
+    return sent.write_rejects(store.read("sentiment_staged"), f"{run_dir}/rejects")
 
 
 def upsert_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,6 +422,11 @@ def topic_score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top.topic_score_drift(table(spark, tables_dir, "topic_scores"))
 
 
+def distil_topic_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic scores of the reviews not yet classified, by a model learned from the stored scores."""
+    return distil.distil_topic_scorer(*[table(spark, tables_dir, name) for name in ("reviews", "needs", "complaints")])
+
+
 # ---------------------------------------------------------------- history and causes
 
 

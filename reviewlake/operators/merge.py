@@ -12,14 +12,11 @@ The source must hold at most one row per key (callers deduplicate first);
 ``check_unique=True`` verifies it with one extra aggregation. Null-key source
 rows are never merged.
 
-Plan shape: the source is checkpointed once (reliably, to the session's
-checkpoint folder), so it is computed a single time although both branches
-read it, and Spark knows its true size. The target is joined to it with a
-left outer join on the key: when the source is small (one run's batch) it is
-broadcast under Spark's size threshold and the target is never shuffled.
-Inserts are found with an anti join against the target's distinct keys,
-which aggregates the key columns map-side first so a heavily repeated key
-cannot pile up in one task.
+Plan shape: the source is first written to the run's work folder, so it is
+computed a single time although several branches read it, and Spark knows its
+size. A small batch is therefore broadcast to the target, which is scanned but
+never shuffled. Inserts are the source keys without a match, found against
+only those target keys that the source names.
 """
 
 from __future__ import annotations
@@ -29,7 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import workspace_root
+from ..plans.staging import stage
+from ..sources.tables import new_run_dir
 
 
 class DuplicateSourceKeyError(ValueError):
@@ -64,8 +62,7 @@ def upsert(
         raise ValueError(f"key columns {missing} must exist in both target and source")
     source = source.where(_not_null(key))
     if stage_source:
-        workspace_root(source.sparkSession)
-        source = source.checkpoint(eager=True)
+        source = stage(source, f"{new_run_dir(source.sparkSession, 'merge')}/source")
     if check_unique:
         assert_unique_keys(source, key)
 
@@ -95,8 +92,8 @@ def upsert(
         *[F.col(f"__src_{c}").alias(c) for c in new_cols],
     )
 
-    target_keys = target.select(*key).where(_not_null(key)).distinct()
-    inserts = source.join(target_keys, key, "left_anti").select(
+    matched_keys = target.select(*key).join(source.select(*key), key, "left_semi").distinct()
+    inserts = source.join(matched_keys, key, "left_anti").select(
         *[
             F.col(c)
             if c in key or c in src_values

@@ -25,6 +25,18 @@ from ..schemas import REVIEW_COLUMNS, REVIEW_FIELDS
 RECORD_ORDER = ["run_started", "fetch_id", "page", "pos"]
 
 
+def decoded_pages(pages: DataFrame) -> DataFrame:
+    """Landed pages with their bodies decoded, for a job that stages them and reads the records more than once."""
+    return pages.withColumn("body_hash", F.xxhash64("body")).withColumn("raw_records", decode_body(F.col("body"))).drop("body")
+
+
+def _body_columns(pages: DataFrame) -> tuple[Column, Column]:
+    """Hash and raw records of each body, taken from :func:`decoded_pages` where it ran before."""
+    if "raw_records" in pages.columns:
+        return F.col("body_hash"), F.col("raw_records")
+    return F.xxhash64("body"), decode_body(F.col("body"))
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """Narrow facts of every landed row: status, ``good``, record count and a body hash.
 
@@ -32,7 +44,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     ``reviews`` member is a non-empty array. The body itself is left behind,
     so run bookkeeping shuffles only these few columns.
     """
-    raw = decode_body(F.col("body"))
+    body_hash, raw = _body_columns(pages)
     return pages.where(F.col("fetch_id").isNotNull() & F.col("page").isNotNull()).select(
         "fetch_id",
         "page",
@@ -41,7 +53,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
         "market",
         "products",
         "start",
-        F.xxhash64("body").alias("body_hash"),
+        body_hash.alias("body_hash"),
         ((F.col("status") == 200) & raw.isNotNull() & (F.size(raw) > 0)).alias("good"),
         F.coalesce(F.size(raw), F.lit(0)).cast("bigint").alias("n_records"),
     )
@@ -114,14 +126,14 @@ def page_runs(pages: DataFrame) -> DataFrame:
     )
 
 
-def counted_pages_detail(pages: DataFrame) -> DataFrame:
+def counted_pages_detail(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Pages a run consumed, with their bodies, decoded record texts and run metadata.
 
-    The counted copies are picked on narrow facts, then their bodies are
-    joined back by (fetch_id, page, body hash): bodies cross a shuffle at
+    The counted copies are picked on narrow facts (``runs``, from :func:`page_runs`), then their
+    bodies are joined back by (fetch_id, page, body hash): bodies cross a shuffle at
     most once. Copies with the same body are interchangeable.
     """
-    counted = page_runs(pages).where("counted").select(
+    counted = (page_runs(pages) if runs is None else runs).where("counted").select(
         "fetch_id",
         "page",
         F.col("body_hash").alias("c_body_hash"),
@@ -130,8 +142,9 @@ def counted_pages_detail(pages: DataFrame) -> DataFrame:
         "run_start",
         "run_market",
     )
+    held = [c for c in ("body", "raw_records") if c in pages.columns]
     bodies = pages.where(F.col("fetch_id").isNotNull() & F.col("page").isNotNull()).select(
-        "fetch_id", "page", "body", F.xxhash64("body").alias("body_hash")
+        "fetch_id", "page", *held, _body_columns(pages)[0].alias("body_hash")
     )
     chosen = bodies.join(
         counted,
@@ -140,9 +153,9 @@ def counted_pages_detail(pages: DataFrame) -> DataFrame:
         & (bodies.body_hash == counted.c_body_hash),
         "inner",
     ).select(
-        bodies.fetch_id, bodies.page, "market", "body", "run_started", "run_start", "run_market"
+        bodies.fetch_id, bodies.page, "market", *held, "run_started", "run_start", "run_market"
     )
-    return chosen.dropDuplicates(["fetch_id", "page"]).withColumn("raw_records", decode_body(F.col("body")))
+    return chosen.dropDuplicates(["fetch_id", "page"]).withColumn("raw_records", _body_columns(pages)[1])
 
 
 def valid_page_prefix(pages: DataFrame) -> DataFrame:
@@ -185,9 +198,9 @@ def flatten_counted(counted: DataFrame) -> DataFrame:
     )
 
 
-def fetched_records(pages: DataFrame) -> DataFrame:
+def fetched_records(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Typed records of all counted pages, with ordering columns (``run_started``, ``run_start``)."""
-    return flatten_counted(counted_pages_detail(pages))
+    return flatten_counted(counted_pages_detail(pages, runs))
 
 
 def flatten_review_pages(pages: DataFrame) -> DataFrame:
@@ -221,16 +234,20 @@ def dedupe_reviews(records: DataFrame) -> DataFrame:
 
 def ingest_metrics(pages: DataFrame) -> DataFrame:
     """Per fetch run: pages landed, pages consumed, records consumed, records without an id."""
-    pr = page_runs(pages)
-    per_run = pr.groupBy("fetch_id").agg(
+    runs = page_runs(pages)
+    return run_metrics(runs, fetched_records(pages, runs))
+
+
+def run_metrics(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """The metrics of :func:`ingest_metrics` from the runs' pages and records."""
+    per_run = runs.groupBy("fetch_id").agg(
         F.max("run_market").alias("market"),
         F.count("page").cast("bigint").alias("landed_pages"),
         F.count(F.when(F.col("counted"), 1)).cast("bigint").alias("pages_processed"),
         F.sum(F.when(F.col("counted"), F.col("n_records")).otherwise(0)).cast("bigint").alias("records"),
     )
     missing = (
-        flatten_counted(counted_pages_detail(pages))
-        .where(~has_id(F.col("id")))
+        records.where(~has_id(F.col("id")))
         .groupBy("fetch_id")
         .agg(F.count(F.lit(1)).alias("rejected"))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, tokens
+from ..plans.staging import stage
 from ..schemas import KEY
 
 BLANK_TEXT_ERROR = "blank text: nothing to score"
@@ -154,19 +155,21 @@ def split_failed_rows(attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, failed
 
 
-def rejected_keys_report(attempts: DataFrame) -> DataFrame:
-    """Attempts of keys that failed and never succeeded, counted per (market, id, error).
+def rejected_attempts(attempts: DataFrame) -> DataFrame:
+    """The failed attempts of every key that never succeeded: ``id, market, error``, never the review text.
 
-    A null id forms its own key per market. Review text is never carried.
+    A null id forms its own key per market.
     """
-    counts = attempts.groupBy("market", "id", "error").agg(F.count(F.lit(1)).cast("bigint").alias("attempts"))
-    status = counts.groupBy("market", "id").agg(F.max(F.col("error").isNull()).alias("any_ok"))
+    status = attempts.groupBy("market", "id").agg(F.max(F.col("error").isNull()).alias("any_ok"))
     bad = status.where(~F.col("any_ok")).select(F.col("market").alias("k_market"), F.col("id").alias("k_id"))
-    return (
-        counts.where(F.col("error").isNotNull())
-        .join(bad, F.col("market").eqNullSafe(F.col("k_market")) & F.col("id").eqNullSafe(F.col("k_id")))
-        .select("id", "market", "error", "attempts")
-    )
+    same = F.col("market").eqNullSafe(F.col("k_market")) & F.col("id").eqNullSafe(F.col("k_id"))
+    return attempts.join(bad, same, "left_semi").select("id", "market", "error")
+
+
+def write_rejects(attempts: DataFrame, path: str) -> DataFrame:
+    """Write the rejected attempts to ``path`` and return how often each (id, market, error) stands there."""
+    rejects = stage(rejected_attempts(attempts), path)
+    return rejects.groupBy("id", "market", "error").agg(F.count(F.lit(1)).alias("attempts"))
 
 
 def latest_successful_attempts(attempts: DataFrame) -> DataFrame:

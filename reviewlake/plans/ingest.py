@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators.incremental import filter_products
 from ..operators.merge import upsert
-from ..operators.pages import dedupe_reviews, fetched_records, has_id, ingest_metrics, quarantine_bad_reviews
+from ..operators.pages import decoded_pages, dedupe_reviews, fetched_records, has_id, page_runs, quarantine_bad_reviews, run_metrics
 from ..schemas import KEY
 from ..sources.tables import TableStore
 from .staging import stage
@@ -34,8 +34,8 @@ def ingest_reviews(
     each key's last fetched record once, so the job deduplicates all counted
     records (latest run, page, position) and merges a single batch:
 
-    1. keep each run's valid page prefix and type its records;
-    2. stage the parsed batch once for this run;
+    1. decode all landed pages once and stage them;
+    2. keep each run's valid page prefix, type its records and stage these too;
     3. set aside records that fail checks, with their reason (records
        without an id are never merged; the others still load);
     4. record pages and records processed per run;
@@ -44,12 +44,13 @@ def ingest_reviews(
     With ``products``, only records of those products are applied (a
     backfill that ignores the table-wide date watermark).
     """
-    records = fetched_records(pages)
+    decoded = stage(decoded_pages(pages), f"{run_dir}/decoded_pages")
+    runs = page_runs(decoded)
+    staged = stage(fetched_records(decoded, runs), f"{run_dir}/records")
+    metrics = stage(run_metrics(runs, staged), f"{run_dir}/metrics")
     if products is not None:
-        records = filter_products(records, products)
-    staged = stage(records, f"{run_dir}/records")
+        staged = filter_products(staged, products)
     quarantine = stage(quarantine_bad_reviews(staged), f"{run_dir}/quarantine")
-    metrics = stage(ingest_metrics(pages), f"{run_dir}/metrics")
     winners = dedupe_reviews(staged.where(has_id(F.col("id"))))
     merged = upsert(store.read("reviews"), winners, KEY)
     reviews = store.write(merged, "reviews", partition_by=["market"])

@@ -242,3 +242,13 @@ def test_review_days_ignore_the_session_zone(spark, zone):
             assert rows(getattr(jobs, n)(spark, folder)) == base[n], n
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_bodies_are_read_as_strict_json(spark):
+    """Made-up bodies: text after the object, single quotes, exact numbers, and strings that hold objects."""
+    body = '{"reviews": [{"id": "a", "version": 1.10, "title": {"n": [2.50, "x"]}, "deleted": "true"}, "{\\"id\\": \\"x\\"}", 5]}'
+    bodies = [body, body + " more", body + "{}", '{"reviews": [{"id": "b"}]} \n', "{'reviews': [{'id': 'c'}]}", '{"reviews": [{"id": 01}]}', '{"reviews": [{"id": "d"}],}']
+    rows = [(f"run{n}", "m", "1", None, 1, 200, b, None) for n, b in enumerate(bodies)]
+    got = pg.flatten_review_pages(spark.createDataFrame(rows, PAGES_SCHEMA)).orderBy("fetch_id", "pos").collect()
+    assert [(r.fetch_id, r.pos, r.id) for r in got] == [("run0", 0, "a"), ("run0", 1, None), ("run0", 2, None), ("run3", 0, "b")]
+    assert (got[0].version, got[0].title, got[0].deleted) == ("1.10", '{"n":[2.50,"x"]}', None)

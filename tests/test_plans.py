@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from reviewlake import jobs
 from reviewlake.functions.text import is_blank
 from reviewlake.operators import inference as infer
+from reviewlake.operators.merge import upsert
+from reviewlake.operators.sentiment import write_rejects
 from reviewlake.plans import enrich
+from reviewlake.plans.ingest import ingest_reviews
 
 from .conftest import tables
 
@@ -40,6 +43,30 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "original_title" not in text.split("reviews.parquet")[0].split("FileScan")[-1]
 
 
+def test_a_small_batch_does_not_shuffle_the_merge_target(spark):
+    reviews = jobs.table(spark, tables("sf0.01"), "reviews")
+    text = plan_text(upsert(reviews, reviews.where("id is not null").limit(20).dropDuplicates(["market", "id"])))
+    joins = [line for line in text.splitlines() if "Join" in line]
+    assert len(joins) == 3 and all("BroadcastHashJoin" in line for line in joins), text
+    # Only the target keys that the batch names are exchanged, to drop repeats.
+    assert sum("Exchange hashpartitioning" in line for line in text.splitlines()) == 1, text
+
+
+def test_ingestion_decodes_each_body_once(spark, scratch):
+    """The bodies are not even staged with the decoded pages, so no later step can read them again."""
+    store, _ = jobs.run_store(spark, tables("sf0.001"), "decode_once")
+    ingest_reviews(store, jobs.table(spark, tables("sf0.001"), "review_pages"), scratch + "/run")
+    assert "body" not in spark.read.parquet(scratch + "/run/decoded_pages").columns
+
+
+def test_rejects_are_written_without_review_text(spark, scratch):
+    attempts = jobs.table(spark, tables("sf0.01"), "sentiment_staged")
+    counts = write_rejects(attempts, scratch + "/rejects")
+    written = spark.read.parquet(scratch + "/rejects")
+    assert written.columns == ["id", "market", "error"]
+    assert written.count() == counts.agg(F.sum("attempts")).first()[0] > 0
+
+
 class CountingModel:
     """Made-up model for the test: counts the texts it scores in an accumulator."""
 
