@@ -30,5 +30,17 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return stage(df, f"{new_run_dir(df.sparkSession, job)}/rows")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, without shuffling the texts of most others.
+
+    A table of hashed bits, at most ``2 ** 18`` rows whatever the number of ids, goes to every task and
+    rules out most other rows before the exact join.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    bits = ids.select(place.alias("p")).groupBy(F.shiftright("p", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(p % 64 as int)))").alias("bits"))
+    held = (F.shiftright(place, 6) == F.col("word")) & (F.getbit("bits", (place % 64).cast("int")) == 1)
+    return docs.join(F.broadcast(bits), held, "left_semi").join(ids, "doc_id", "left_semi")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -3,24 +3,22 @@
 Each text is reduced to 64 samples of its five-word shingles, drawn so that two texts draw the
 same sample with the probability of their weighted Jaccard similarity. Sixteen bands of four
 samples name candidates. In every band the texts of a bucket are first compared with its first and
-last member. Texts whose buckets still hold several classes are then compared with close ones of other
-classes, which joins most of what belongs together. For those still open after that, an exact join on
-their rarest shingles finds every link that is left. A link counts once the exact weighted similarity
+last member, which joins most of what belongs together. For texts whose buckets still hold several
+classes, an exact join on their rarest shingles finds every link that is left. A link counts once the exact weighted similarity
 of the two texts reaches the threshold. Connected links form a class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import staged
+from .common import staged, with_ids
 from .shingles import chunks, mixed, powers, shingles, words
 
 BANDS, ROWS = 16, 4
@@ -29,9 +27,6 @@ COUNTERS, PARTS = 1 << 18, 16
 # A shingle found once weighs 1; one found in every document weighs less by this share. It stays
 # small so that texts with thousands of near copies, whose shingles are common, remain similar.
 COMMON_DISCOUNT = 0.2
-# A sketch keeps the lowest bits of all 64 samples, one 64-bit number per bit. Texts of similarity
-# 0.8 differ in 12 samples on average, with a deviation of 3.1; more than 28 is five deviations off.
-SKETCH_BITS, MOST_DIFFERENT = 4, 28
 
 
 class Sampler:
@@ -178,26 +173,6 @@ def open_texts(texts: DataFrame) -> DataFrame:
     return banded.join(several.select("band", "key"), ["band", "key"], "left_semi").select("doc_id").distinct()
 
 
-def closest_pairs(texts: DataFrame, turn: int) -> DataFrame:
-    """Texts whose buckets hold several classes, each with close texts of another class, as ``a > b``.
-
-    Buckets that ended in one class drop out first, so groups of copies add no pair. The other texts
-    are dealt again by every two bands they have, and compared by sketch with two members of each
-    such finer bucket, drawn anew every ``turn``. The closest one for each band is kept, so the pairs
-    grow with the texts, not with the square of a bucket.
-    """
-    first = texts.join(open_texts(texts), "doc_id", "left_semi").select("doc_id", "class_id", "sketch", "bands", F.posexplode("bands").alias("i", "x"))
-    dealt = first.select("doc_id", "class_id", "sketch", "i", "x", F.posexplode("bands").alias("j", "y")).where("i <= j")
-    dealt = dealt.select("doc_id", "class_id", "sketch", "i", F.xxhash64("i", "x", "j", "y").alias("bucket"))
-    member = F.struct(F.xxhash64("doc_id", "bucket", F.lit(turn)).alias("draw"), "doc_id", "class_id", "sketch")
-    drawn = dealt.groupBy("bucket").agg(F.array(F.min(member), F.max(member)).alias("drawn"), F.count("*").alias("n")).where("n > 1")
-    met = dealt.join(drawn, "bucket").select("doc_id", "class_id", "sketch", "i", F.explode("drawn").alias("o")).where("class_id != o.class_id")
-    differ = F.bit_count(reduce(Column.bitwiseOR, [F.col("sketch")[k].bitwiseXOR(F.col("o.sketch")[k]) for k in range(SKETCH_BITS)]))
-    near = met.select("doc_id", "i", F.struct(differ.alias("differ"), "o.doc_id").alias("o")).where(F.col("o.differ") <= MOST_DIFFERENT)
-    nearest = near.groupBy("doc_id", "i").agg(F.min("o").alias("o"))
-    return nearest.select(F.greatest("doc_id", "o.doc_id").alias("a"), F.least("doc_id", "o.doc_id").alias("b"))
-
-
 def rarest(found: np.ndarray, owner: np.ndarray, discount: np.ndarray, held: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
     """The rarest shingles of each text, of which similar texts share one.
 
@@ -277,20 +252,17 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 bands = np.zeros((len(owner), BANDS), np.uint64)
                 for r in range(ROWS):
                     bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + samples[:, r::ROWS])
-                bits = [np.packbits((samples >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1).view(np.int64) for i in range(SKETCH_BITS)]
-                yield pd.DataFrame(
-                    {"doc_id": ids[part][owner], "k1": keys[0], "k2": keys[1], "bands": list(bands.view(np.int64)), "sketch": list(np.hstack(bits))}
-                )
+                yield pd.DataFrame({"doc_id": ids[part][owner], "k1": keys[0], "k2": keys[1], "bands": list(bands.view(np.int64))})
 
-    rows = staged(docs.where("text is not null and doc_id is not null").mapInPandas(sample, "doc_id long, k1 long, k2 long, bands array<long>, sketch array<long>"), "near")
+    rows = staged(docs.where("text is not null and doc_id is not null").mapInPandas(sample, "doc_id long, k1 long, k2 long, bands array<long>"), "near")
     # Texts with the same words are one text from here on, named by its first document.
-    texts = staged(rows.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("f")).select("k1", "k2", "f.*"), "near")
+    texts = staged(rows.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "bands")).alias("f")).select("k1", "k2", "f.*"), "near")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs ``a, b`` whose texts are similar enough."""
         pairs = staged(pairs.distinct(), "near")
         involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        bodies = staged(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]), "near")
+        bodies = staged(with_ids(docs, involved).dropDuplicates(["doc_id"]), "near")
         both = pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
             bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
         )
@@ -309,9 +281,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         return staged(texts.join(joint, "class_id", "left").withColumn("class_id", F.coalesce("joint", "class_id")).drop("joint"), "near")
 
     joined = classed(texts, connected(linked(end_pairs(texts))))
-    joined = merged(joined, closest_pairs(joined, 0))
     left = joined.join(open_texts(joined), "doc_id", "left_semi").select("doc_id", "class_id").dropDuplicates(["doc_id"])
-    left = staged(left.join(docs.where("text is not null").dropDuplicates(["doc_id"]), "doc_id"), "near")
+    left = staged(left, "near")
+    left = staged(left.join(with_ids(docs.where("text is not null"), left).dropDuplicates(["doc_id"]), "doc_id"), "near")
     joined = merged(joined, rarest_pairs(left, discount, least))
     named = joined.select("k1", "k2", "class_id")
     found = rows.select("doc_id", "k1", "k2").join(named, ["k1", "k2"]).groupBy(F.col("doc_id").alias("d")).agg(F.min("class_id").alias("class_id"))

@@ -6,16 +6,15 @@ import hashlib
 import os
 import random
 import zlib
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reviewlake.llm import contamination, languages, mixing, near_duplicates, pages, quality, repeated_lines, repeated_strings, token_files, toxicity
+from reviewlake.llm.common import with_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 
@@ -67,13 +66,12 @@ def test_near_duplicates_share_a_class(docs):
     assert classes == {i: 0 if i < 3 else i for i in range(11)}
 
 
-def test_similar_texts_between_the_ends_of_a_bucket_are_compared(spark):
-    """Texts 2 and 3 share a bucket with 1 and 4, whose sketches are far; 5 and 6 are in one class already."""
-    near, far, farther = [0] * 4, [-1] * 4, [0x5555555555555555] * 4
-    rows = [(1, 1, far, [7]), (2, 2, near, [7]), (3, 3, near, [7]), (4, 4, farther, [7]), (5, 5, near, [8]), (6, 5, near, [8])]
-    texts = spark.createDataFrame(rows, "doc_id long, class_id long, sketch array<long>, bands array<long>")
-    found = [near_duplicates.closest_pairs(texts, turn) for turn in range(8)]
-    assert {(r.a, r.b) for r in reduce(DataFrame.union, found).collect()} == {(3, 2)}
+def test_rows_are_found_by_id(spark):
+    docs = spark.range(20_000).select((F.col("id") * 7 - 50).alias("doc_id"), F.lit("x").alias("text"))
+    odd = spark.createDataFrame([(6, "again"), (None, "none")], "doc_id long, text string")
+    ids = spark.range(0, 3000, 3).select(F.col("id").alias("doc_id"))
+    found = [r.doc_id for r in with_ids(docs.unionByName(odd), ids).collect()]
+    assert sorted(found) == sorted([i for i in range(-50, 3000, 7) if i >= 0 and i % 3 == 0] + [6])
 
 
 def test_drifting_edits_match_brute_force_classes(spark):
