@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 END_ID = 1
 BLOCK_IDS = 1 << 20
 NO_ID = -(1 << 63)  # stored for a null document id
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 1 << 18
 BLOCK_SCHEMA = "shard int, block int, offset long, n_ids long, width int, doc_ids binary, ends binary, ids binary"
 _STRIDE = 512
 _ONES = np.array([bin(i).count("1") for i in range(256)], np.uint8)
