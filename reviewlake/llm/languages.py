@@ -28,10 +28,14 @@ FAMILIES = {
 
 BUCKETS = 1 << 14
 CHUNK_BYTES = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and numbers such as ½, which are no letters
 _ASCII_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
+def _holds_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def family_of(lang: str) -> str:
     return next((name for name, members in FAMILIES.items() if lang in members), lang)
 
@@ -116,7 +120,7 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language and a score from 0 to 1 for each text; ``und`` and 0 without a letter."""
-        known = np.array([bool(t) and _LETTER.search(t) is not None for t in texts], bool)
+        known = np.array([bool(t) and _holds_letter(t) for t in texts], bool)
         langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if known.any() and self.families:
             margins = self.margins(list(texts[known]))
@@ -190,7 +194,7 @@ def fit_languages(docs: DataFrame, per_language: int = 500, seed: int = 11) -> L
 
 def has_letter(text: Column) -> Column:
     """Whether a text holds what ``language_of`` takes for a letter; null for a null text."""
-    return text.rlike(r"[\p{L}\p{Nl}\p{No}]")
+    return text.rlike(r"\p{L}")
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

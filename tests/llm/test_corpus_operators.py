@@ -166,8 +166,8 @@ def test_token_file_round_trip(spark, docs, scratch):
 def test_languages_and_toxicity_learn_from_examples():
     english, german = ["the house and the garden %d" % i for i in range(40)], ["das haus und der garten %d" % i for i in range(40)]
     model = languages.train(english + german, ["en"] * 40 + ["de"] * 40)
-    found = model.predict(pd.Series(["the garden", "der garten und das", None, "123 !"]))
-    assert list(found["lang_pred"]) == ["en", "de", "und", "und"]
+    found = model.predict(pd.Series(["the garden", "der garten und das", None, "123 !", "5 ½ 12²"]))
+    assert list(found["lang_pred"]) == ["en", "de", "und", "und", "und"]
     vocabulary = sentence(1, 300).split()
 
     def plain(seed: int, n: int) -> str:
