@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..plans.staging import stage
@@ -42,5 +42,19 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(bits), held, "left_semi").join(ids, "doc_id", "left_semi")
 
 
+def hashed_sample(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows of each ``group``: those whose ``doc_id`` has the lowest hashes.
+
+    The group's count tells below which hash they must lie (six standard deviations allowed), so only
+    about ``size`` rows of even the largest group are ranked.
+    """
+    place = F.xxhash64("doc_id", F.lit(seed))
+    totals = rows.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_total"))
+    share = (size + 6 * size**0.5 + 36) / F.col("_total")
+    near = rows.join(totals, F.col(group).eqNullSafe(F.col("_group"))).where(place / F.lit(2.0**64) + 0.5 <= share)
+    order = Window.partitionBy(group).orderBy(place, "doc_id")
+    return near.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= size).select(*rows.columns)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -88,11 +88,8 @@ def write_and_read_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
-    known, pieces = mixing.mix(documents(spark, tables_dir))
-    taken = pieces.groupBy("doc_id", "key").agg(F.sum("n_words").alias("taken"))
-    return known.join(taken, ["doc_id", "key"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
-    )
+    taken = mixing.taken_words(*mixing.mix(documents(spark, tables_dir)))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def report_word_runs(docs: DataFrame) -> DataFrame:

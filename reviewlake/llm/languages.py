@@ -14,9 +14,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import hashed_sample
+
 UNDETERMINED = "und"
 
 # Language families by ISO 639-1 code; a language not listed is a family of its own.
@@ -181,11 +183,10 @@ def fit_languages(docs: DataFrame, per_language: int = 500, seed: int = 11) -> L
     reruns agree; only its ids and texts reach the driver.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    chosen = hashed_sample(labelled.select("doc_id", "lang"), "lang", per_language, seed)
     rows = (
         labelled.where(F.col("text").isNotNull()).select("doc_id", "lang", "text")
-        .join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
+        .join(F.broadcast(chosen.distinct()), ["doc_id", "lang"], "left_semi")
         .toPandas()
         .sort_values(["doc_id", "lang", "text"])
     )

@@ -117,14 +117,14 @@ def mix(
 
     ``docs`` holds ``doc_id, text, source``. The first table has one row per row of it: ``doc_id,
     key, size, source_size, target``; ``key`` tells apart texts that share an id. The second has a
-    row for each stretch of a document in a slot: ``doc_id, key, shard, epoch, begin, n_words``,
+    row for each stretch of a document in a slot: ``doc_id, key, source, shard, epoch, begin, n_words``,
     ``begin`` counted in words from 0. Null and blank texts have no words and give no pieces.
     """
     sized = staged(
         docs.select("doc_id", "source", F.size(word_list(F.col("text"))).cast("long").alias("size"), F.xxhash64("text").alias("key")), "mix"
     )
     targets = staged(source_targets(sized, weights, share, limit), "mix")
-    plan = F.broadcast(targets.withColumnRenamed("source", "s")) if targets.count() <= 10_000 else targets.withColumnRenamed("source", "s")
+    plan = targets.withColumnRenamed("source", "s")
     known = sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "key", "source", "size", "source_size", "target")
     first, last = F.floor(F.col("first") / block_words), F.floor((F.col("first") + F.col("size") - 1) / block_words)
     stretches = _placed(sized.where("size > 0")).withColumn("b", F.explode(F.sequence(first, last)))
@@ -134,12 +134,25 @@ def mix(
     end = F.least(F.col("first") + F.col("size"), F.col("b") * block_words + F.col("n_words"))
     pieces = (
         stretches.join(chosen, F.col("source").eqNullSafe(F.col("s")) & (F.col("b") == F.col("block")))
-        .select("doc_id", "key", "shard", "epoch", (begin - F.col("first")).alias("begin"), (end - begin).alias("n_words"))
+        .select("doc_id", "key", "source", "shard", "epoch", (begin - F.col("first")).alias("begin"), (end - begin).alias("n_words"))
         .where("n_words > 0")
     )
     return known, pieces
 
 
+def taken_words(known: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The first table of ``mix`` with ``taken``, the words that the mix takes of each row.
+
+    Rows alike in id, text and source divide what is taken of them all evenly.
+    """
+    alike = ["doc_id", "key", "source"]
+    taken = pieces.groupBy(*[F.col(c).alias(f"p_{c}") for c in alike]).agg(F.sum("n_words").alias("all_taken"))
+    same = [F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in alike]
+    rows = known.groupBy(*known.columns).agg(F.count("*").alias("copies")).join(taken, same, "left")
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return rows.select(*known.columns, F.expr("coalesce((all_taken + copy - 1) div copies, 0)").alias("taken"))
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: every column of ``docs``, one row for each epoch that takes words of it.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -38,11 +39,13 @@ _NAME = re.compile(r"[a-z0-9]+")
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 512, 32, 16
 INPUTS = PATH_SIZE + WORD_SIZE + 4
+# Blocks whose inputs are held at a time, and blocks read side by side, padding included; a longer page is read alone.
+CHUNK, GROUP_BLOCKS = 1024, 1 << 14
 
 
 @dataclass
 class Block:
-    """A stretch of text, the names of the elements around it, and how much of it is linked."""
+    """A stretch of text, the distinct names of the elements around it, and how much of it is linked."""
 
     path: tuple[str, ...]
     text: str
@@ -62,6 +65,7 @@ class _Blocks(HTMLParser):
         # Open silent elements: tag, number of block elements around it, place in the page.
         self.silent: list[tuple[str, int, tuple[int, int]]] = []
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.names: Counter[str] = Counter()  # all names in ``open``
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.in_link = 0
@@ -69,10 +73,19 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(n for _, names in self.open for n in names), text, self.linked))
+            self.blocks.append(Block(tuple(self.names), text, self.linked))
         self.parts, self.linked = [], 0
         self.silent = [s for s in self.silent if s[2] not in self.endless]
 
+    def leave_elements(self, at: int) -> None:
+        """Close the open elements from number ``at`` on."""
+        for _, names in self.open[at:]:
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
+        del self.open[at:]
+
     def leave_unclosed(self, left: list[tuple[str, int, tuple[int, int]]]) -> None:
         self.unclosed.update(place for _, _, place in left)
         self.silent = [s for s in self.silent if s not in left]
@@ -87,10 +100,12 @@ class _Blocks(HTMLParser):
         elif tag in BLOCK_TAGS:
             self.end_block()
             if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-                self.open.pop()
+                self.leave_elements(len(self.open) - 1)
             if tag not in VOID_TAGS:
                 named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-                self.open.append((tag, (tag, *_NAME.findall(named))))
+                names = (tag, *_NAME.findall(named))
+                self.open.append((tag, names))
+                self.names.update(names)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -107,10 +122,12 @@ class _Blocks(HTMLParser):
             self.in_link = 0
         elif tag in BLOCK_TAGS:
             self.end_block()
+            if tag not in self.names:
+                return
             at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
             if at is not None:
                 self.leave_unclosed([s for s in self.silent if s[1] > at])
-                del self.open[at:]
+                self.leave_elements(at)
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -175,37 +192,55 @@ class BlockLabeller:
             params[f"{side}b"] = np.repeat([0.0, 1.0, 0.0, 0.0], HIDDEN)  # gates: input, forget, output, value
         return cls(params)
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, side: str) -> tuple[np.ndarray, list]:
-        """States after every step for pages in rows; a masked step leaves the state as it was."""
-        pages, steps, _ = x.shape
+    def _given(self, x: np.ndarray, side: str) -> np.ndarray:
+        """What the inputs alone add to the gates of each step."""
+        return x @ self.params[f"{side}x"] + self.params[f"{side}b"]
+
+    def _read(self, given: np.ndarray, mask: np.ndarray, side: str, trace: list | None = None) -> np.ndarray:
+        """States after every step for pages in rows; a masked step leaves the state as it was.
+
+        ``trace`` collects what going back through time needs.
+        """
+        pages, steps, _ = given.shape
         h, c = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN))
-        given = x @ self.params[f"{side}x"] + self.params[f"{side}b"]
-        states, trace = np.zeros((pages, steps, HIDDEN)), []
+        states = np.zeros((pages, steps, HIDDEN))
         for t in range(steps) if side == "f" else range(steps - 1, -1, -1):
             z = given[:, t] + h @ self.params[f"{side}h"]
             i, f, o = np.split(_sigmoid(z[:, : 3 * HIDDEN]), 3, axis=1)
             g, m = np.tanh(z[:, 3 * HIDDEN :]), mask[:, t, None]
             new = f * c + i * g
-            trace.append((t, h, c, i, f, o, g, new, m))
+            if trace is not None:
+                trace.append((t, h, c, i, f, o, g, new, m))
             h, c = m * o * np.tanh(new) + (1 - m) * h, m * new + (1 - m) * c
             states[:, t] = h
-        return states, trace
-
-    def probabilities(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        states = np.concatenate([self._read(x, mask, s)[0] for s in "fb"], axis=2)
+        return states
+
+    def probabilities(self, pages: list[list[Block]]) -> np.ndarray:
+        """For pages in rows, how likely each block belongs to the article. Inputs are made ``CHUNK`` blocks at a time."""
+        mask, states = np.zeros((len(pages), max(map(len, pages)))), []
+        given = {s: np.zeros((*mask.shape, 4 * HIDDEN)) for s in "fb"}
+        for i, page in enumerate(pages):
+            mask[i, : len(page)] = 1
+            for k in range(0, len(page), CHUNK):
+                x = np.array([vector(b, (k + j) / len(page)) for j, b in enumerate(page[k : k + CHUNK])])
+                for s in "fb":
+                    given[s][i, k : k + len(x)] = self._given(x, s)
+        for s in "fb":
+            states.append(self._read(given.pop(s), mask, s))
+        states = np.concatenate(states, axis=2)
         return _sigmoid(states @ self.params["out"] + self.params["bias"])
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss over all blocks, back through time."""
-        read = {s: self._read(x, mask, s) for s in "fb"}
-        states = np.concatenate([read[s][0] for s in "fb"], axis=2)
+        traces: dict[str, list] = {"f": [], "b": []}
+        states = np.concatenate([self._read(self._given(x, s), mask, s, traces[s]) for s in "fb"], axis=2)
         error = (_sigmoid(states @ self.params["out"] + self.params["bias"]) - y) * mask / mask.sum()
         out = {"out": error.ravel() @ states.reshape(-1, 2 * HIDDEN), "bias": error.sum(keepdims=True)[0]}
         for n, s in enumerate("fb"):
             to_state = error[:, :, None] * self.params["out"][n * HIDDEN : (n + 1) * HIDDEN]
             dh, dc, dz = np.zeros((len(x), HIDDEN)), np.zeros((len(x), HIDDEN)), np.zeros((*x.shape[:2], 4 * HIDDEN))
             recurrent = np.zeros_like(self.params[f"{s}h"])
-            for t, h, c, i, f, o, g, new, m in reversed(read[s][1]):
+            for t, h, c, i, f, o, g, new, m in reversed(traces[s]):
                 dh = dh + to_state[:, t]
                 squashed = np.tanh(new)
                 dnew = m * (dc + dh * o * (1 - squashed**2))
@@ -220,10 +255,11 @@ class BlockLabeller:
         """For every page, which of its blocks belong to the article."""
         out: list[np.ndarray] = [np.zeros(len(p), bool) for p in pages]
         order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))
-        for k in range(0, len(order), 64):
-            group = order[k : k + 64]
-            x, mask = _padded([pages[i] for i in group])
-            for i, p in zip(group, self.probabilities(x, mask), strict=True):
+        while order:
+            # The longest page left sets the width of its group, so it says how many go with it.
+            size = max(1, min(64, GROUP_BLOCKS // len(pages[order[-1]])))
+            group, order = order[-size:], order[:-size]
+            for i, p in zip(group, self.probabilities([pages[i] for i in group]), strict=True):
                 out[i] = p[: len(pages[i])] >= 0.5
         return out
 

@@ -15,11 +15,10 @@ from .mixing import word_list
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 5
-# What is judged, and how far a value may always lie from the middle of its group, so that a
-# group whose documents are all alike doesn't reject one for a single symbol or line.
-RATIOS = {"symbol_ratio": 0.05, "dup_line_ratio": 0.3, "repeat_ratio": 0.1, "word_length": 3.0}
+# What is judged, and whether a value may also be too low.
+RATIOS = {"symbol_ratio": False, "dup_line_ratio": False, "repeat_ratio": False, "word_length": True}
 SPREAD = 6.0
-MIN_GROUP = 200
+SOME_TEXTS = 20.0
 
 
 def repeated_words(words: Column) -> Column:
@@ -80,36 +79,48 @@ def measures(text: Column) -> Column:
 
 
 def _ratios(m: str) -> list[Column]:
-    def per(a: str, b: str) -> Column:
-        return (F.col(f"{m}.{a}") / F.greatest(F.col(f"{m}.{b}"), F.lit(1))).cast("double")
+    """Logarithms of smoothed ratios.
+
+    Shares count one case more than there is, and word length counts ten more words of five
+    characters. So a short text isn't unusual for a single symbol or long word, and shares have a
+    spread even where most texts have no case at all.
+    """
+    def share(a: str, b: str) -> Column:
+        return F.log((F.col(f"{m}.{a}") + 1) / (F.col(f"{m}.{b}") + 1))
 
     return [
-        per("n_symbols", "word_chars").alias("symbol_ratio"),
-        per("n_dup_lines", "n_lines").alias("dup_line_ratio"),
-        per("n_repeat_words", "n_words").alias("repeat_ratio"),
-        per("word_chars", "n_words").alias("word_length"),
+        share("n_symbols", "word_chars").alias("symbol_ratio"),
+        share("n_dup_lines", "n_lines").alias("dup_line_ratio"),
+        share("n_repeat_words", "n_words").alias("repeat_ratio"),
+        F.log((F.col(f"{m}.word_chars") + 50) / (F.col(f"{m}.n_words") + 10)).alias("word_length"),
     ]
 
 
 def usual_ranges(measured: DataFrame) -> DataFrame:
     """Per ``lang`` and ``source``, the highest and lowest usual value of every ratio.
 
-    The range reaches ``SPREAD`` times the distance between the quartiles beyond the median. A
-    source with few documents in a language takes the range of the whole language, from the same
-    sketches merged.
+    The range reaches ``SPREAD`` times as far from the median as the quartiles do, and further where
+    few texts are known. Texts with the same ratios count once, so that a large group of copies
+    doesn't narrow it. Each limit lies between those of the source and of its whole language, whose
+    sketch merges those of its sources: the more texts a source has, the nearer to its own.
     """
-    sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATIOS]
-    )
-    by_lang = sketches.groupBy(F.col("lang").alias("l")).agg(*[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RATIOS])
+    n = F.count("*").alias("n")
+    sketches = measured.select("lang", "source", *RATIOS).distinct().groupBy("lang", "source").agg(n, *[F.kll_sketch_agg_double(r).alias(r) for r in RATIOS])
+    merged = [F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RATIOS]
+    by_lang = sketches.groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("all_n"), *merged)
+
+    def limit(prefix: str, ratio: str, quartile: float) -> Column:
+        middle, far = (F.kll_sketch_get_quantile_double(F.col(prefix + ratio), F.lit(q)) for q in (0.5, quartile))
+        return middle + (far - middle) * SPREAD * (1 + SOME_TEXTS / F.col(f"{prefix}n"))
+
+    def blended(ratio: str, quartile: float) -> Column:
+        common = limit("all_", ratio, quartile)
+        return common + (limit("", ratio, quartile) - common) * F.col("n") / (F.col("n") + SOME_TEXTS)
+
+    lowest = [(blended(r, 0.25) if both else F.lit(float("-inf"))).alias(f"{r}_min") for r, both in RATIOS.items()]
+    highest = [blended(r, 0.75).alias(f"{r}_max") for r in RATIOS]
     joined = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("l")))
-    bounds = []
-    for r, slack in RATIOS.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(r)).otherwise(F.col(f"all_{r}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        reach = F.greatest((high - low) * SPREAD, F.lit(slack))
-        bounds += [(middle - reach).alias(f"{r}_min"), (middle + reach).alias(f"{r}_max")]
-    return joined.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), *bounds)
+    return joined.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), *lowest, *highest)
 
 
 def judge(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:

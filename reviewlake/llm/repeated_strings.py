@@ -263,10 +263,11 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     also starts earlier: in a document with a smaller id, or earlier in the same one. Strings never
     span two documents and are judged on the input. ``kept`` holds the remaining UTF-8 bytes, which
     may begin or end inside a character. Null and empty texts have no bytes; ties cannot arise, since
-    a place in a document is unique, and a row stored twice counts as one document.
+    a place in a document is unique, and a row stored twice counts as one document. A text without an
+    id has no place in the order: it stays whole, and no other text loses anything to it.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    long = docs.where(F.octet_length("text") >= LENGTH)
+    long = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     segment = "choice long, content long, doc_id long, at long, n long"
     marks = _dealt(long, _cut, ["choice", "content", "doc_id", "at"], segment, _compare_segments, "doc_id long, at long, n long, whole boolean")
     marks = staged(marks, "strings").groupBy(F.col("doc_id").alias("d")).agg(F.collect_set(F.struct("at", "n", "whole")).alias("marks"))

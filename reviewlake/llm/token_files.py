@@ -132,8 +132,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
 
         def block() -> pd.DataFrame:
             ends = np.cumsum(sizes) // width
-            doc_ids = np.array([NO_ID if pd.isna(i) else int(i) for i in ids], "<i8")
-            row = (shard, n_blocks, offset, int(ends[-1]), width, doc_ids.tobytes(), EliasFano.of(ends).to_bytes(), b"".join(parts))
+            row = (shard, n_blocks, offset, int(ends[-1]), width, np.array(ids, "<i8").tobytes(), EliasFano.of(ends).to_bytes(), b"".join(parts))
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
 
         for batch in batches:
@@ -151,15 +150,21 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
         if parts:
             yield block()
 
+    # A null among the ids would turn all of a batch into floating point.
     (
-        docs.select("doc_id", "text")
-        .repartitionByRange(F.col("doc_id").asc_nulls_first())
-        .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+        .repartitionByRange("doc_id")
+        .sortWithinPartitions("doc_id", "text")
         .mapInPandas(blocks, BLOCK_SCHEMA)
         .write.parquet(path)
     )
 
 
+def _ids(stored: bytes) -> pd.Series:
+    doc_ids = np.frombuffer(stored, "<i8")
+    return pd.Series(doc_ids, dtype="Int64").mask(doc_ids == NO_ID)
+
+
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """Per document of a token file: ``doc_id, start, n_tokens, ids_crc32``, read from its blocks.
 
@@ -178,9 +183,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.frombuffer(b.ids, f"<u{b.width}").astype("<u4")
                 ends = EliasFano.from_bytes(b.ends).values()
                 begins = np.append(0, ends[:-1])
-                doc_ids = np.frombuffer(b.doc_ids, "<i8")
                 yield pd.DataFrame({
-                    "doc_id": pd.Series(doc_ids, dtype="Int64").mask(doc_ids == NO_ID),
+                    "doc_id": _ids(b.doc_ids),
                     "start": starts[b.shard] + b.offset + begins,
                     "n_tokens": ends - begins,
                     "ids_crc32": [zlib.crc32(ids[i:j].tobytes()) for i, j in zip(begins, ends, strict=True)],
@@ -205,6 +209,6 @@ def read_texts(spark: SparkSession, path: str, tokenizer_file: str) -> DataFrame
                 ids = np.frombuffer(b.ids, f"<u{b.width}")
                 ends = EliasFano.from_bytes(b.ends).values()
                 pieces = [ids[i : j - 1].tolist() for i, j in zip(np.append(0, ends[:-1]), ends, strict=True)]
-                yield pd.DataFrame({"doc_id": np.frombuffer(b.doc_ids, "<i8"), "text": tokenizer.decode_batch(pieces)})
+                yield pd.DataFrame({"doc_id": _ids(b.doc_ids), "text": tokenizer.decode_batch(pieces)})
 
     return file.mapInPandas(texts, "doc_id long, text string")

@@ -14,9 +14,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import hashed_sample
+
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
 SPAN = 32
@@ -172,8 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, seed
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") > 0).alias("toxic")).distinct()
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    chosen = known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_class).drop("_n")
+    chosen = hashed_sample(known, "toxic", per_class, seed)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
     toxic = rows["toxic"].to_numpy(bool)
     sampled = np.where(toxic, max(1, toxic.sum()), max(1, (~toxic).sum()))

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reviewlake.llm import contamination, languages, mixing, near_duplicates, pages, quality, repeated_lines, repeated_strings, token_files, toxicity
-from reviewlake.llm.common import with_ids
+from reviewlake.llm.common import hashed_sample, with_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 
@@ -125,6 +128,65 @@ def test_quality_counts_and_verdict(docs):
     assert rows[0].kept and rows[0].n_repeat_words == 0
 
 
+def test_quality_counts_match_brute_force(docs):
+    for doc_id, text, n_words, chars, symbols, dup_lines, repeats in (
+        docs.join(quality.judge(docs).dropDuplicates(["doc_id"]).drop("lang", "source"), "doc_id")
+        .select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()
+    ):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        counts = Counter(windows)
+        repeated = {i + j for i, w in enumerate(windows) if counts[w] > 1 for j in range(5)}
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (n_words, chars, symbols, dup_lines, repeats) == want, doc_id
+
+
+def test_sources_with_different_habits_get_different_limits(spark):
+    """Many words of the one source end in a sign, few of the other; a text with many signs fits only the first."""
+    def marked(seed: int, n: int, signs: int) -> str:
+        return sentence(seed, n).replace(" ", "# ", signs)
+
+    rows = [(i, marked(i, 100 + i % 40, 60 + i % 20 if i % 2 else i % 3), "en", "notes" if i % 2 else "books", "x") for i in range(600)]
+    rows += [(i, marked(i, 120, 70), "en", source, "x") for i, source in ((1000, "notes"), (1001, "books"))]
+    # A large group of copies must not narrow what is usual.
+    rows += [(2000 + i, rows[0][1], "en", "books", "x") for i in range(2000)]
+    kept = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert (kept.pop(1000), kept.pop(1001)) == (True, False)
+    assert all(kept.values())
+
+
+def test_equal_rows_divide_what_the_mix_takes(spark):
+    rows = [(7, "a b c d", "en", "s", "x")] * 2 + [(None, "e f g", "en", "s", "x"), (8, "a b c d", "en", "t", "x")]
+    taken = mixing.taken_words(*mixing.mix(spark.createDataFrame(rows, SCHEMA), block_words=2)).collect()
+    assert len(taken) == 4
+    assert abs(sum(r.taken for r in taken) - sum({r.source: r.target for r in taken}.values())) <= 1
+    assert all(r.taken <= 2 * r["size"] for r in taken)
+    assert next(r.taken for r in taken if r.doc_id is None) > 0
+
+
+def test_large_ids_survive_next_to_a_missing_id(spark, scratch):
+    big, shared = 2**60 + 1, sentence(5, 60)
+    docs = spark.createDataFrame([(big, shared, "", "", ""), (None, shared, "", "", ""), (big + 1, shared, "", "", "")], SCHEMA).coalesce(1)
+    left = {r.doc_id: r.n_removed for r in repeated_strings.remove_repeated_strings(docs).collect()}
+    assert left == {None: 0, big: 0, big + 1: len(shared)}
+    if "TOKENIZER_DIR" in os.environ:
+        file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        token_files.write_token_file(docs, f"{scratch}/large_ids", file)
+        ids = token_files.read_token_file(spark, f"{scratch}/large_ids").orderBy("start").select("doc_id").collect()
+        assert [r.doc_id for r in ids] == [None, big, big + 1]
+        assert {r.doc_id for r in token_files.read_texts(spark, f"{scratch}/large_ids", file).collect()} == {None, big, big + 1}
+
+
+def test_sample_takes_the_lowest_hashes_of_each_group(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "most").alias("lang"))
+    got = hashed_sample(rows, "lang", 50, 1).groupBy("lang").agg(F.count("*").alias("n"), F.max(F.xxhash64("doc_id", F.lit(1))).alias("last"))
+    for lang, n, last in got.collect():
+        below = rows.where(F.col("lang").eqNullSafe(F.lit(lang)) & (F.xxhash64("doc_id", F.lit(1)) <= last)).count()
+        assert n == below == 50
+
+
 def test_mix_reaches_targets_and_reruns_agree(docs):
     known, pieces = mixing.mix(docs, block_words=16)
     taken = {r.doc_id: r.n for r in pieces.groupBy("doc_id").agg(F.sum("n_words").alias("n")).collect()}
@@ -192,6 +254,20 @@ def test_page_text_keeps_the_article_only():
     assert pages.blocks_of(None) == [] and len(model.article([[]])[0]) == 0
 
 
+def test_very_long_pages_take_bounded_memory():
+    model = pages.BlockLabeller.new()
+    long = pages.blocks_of("<table>" + "<tr><td>cell of a table</td></tr>" * 10_000 + "</table>")
+    short = pages.blocks_of("<div class=menu>Home</div><p>One sentence.</p>")
+    tracemalloc.start()
+    chosen = model.article([short] * 63 + [long])
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+    assert [len(c) for c in chosen] == [2] * 63 + [10_000]
+    assert (chosen[0] == model.article([short])[0]).all()
+    # Elements that are never closed add one name, however deep they lie.
+    assert {b.path for b in pages.blocks_of("<div>text" * 10_000)} == {("div",)}
+
+
 def test_elements_without_an_end_tag_hide_no_other_text():
     def texts(html: str) -> list[str]:
         return [b.text for b in pages.blocks_of(html)]
