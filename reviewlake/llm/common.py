@@ -7,11 +7,26 @@ from pyspark.sql import functions as F
 
 from ..plans.staging import stage
 from ..sources.tables import new_run_dir
+from ..workers import ship_package
 
 # A word is a run of characters other than the ASCII space and the controls tab to carriage return.
 SPACES = r"\x20\x09-\x0D"
 
 
+# Rows and bytes that go to a Python task at a time. Spark's usual 10,000 rows are much for whole texts:
+# both the task and the executor hold several copies of a batch.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make Python tasks over texts possible, in batches of bounded size unless the application sets its own."""
+    ship_package(spark)
+    given = spark.sparkContext.getConf()
+    for key, value in BATCHES.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+
+
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """A document's fold: crc32 of its id written as text, modulo ``buckets``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % buckets

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import new_run_dir
-from ..workers import ship_package
 from . import contamination, languages, mixing, near_duplicates, pages, piece_codec, quality, repeated_lines, repeated_strings, search, token_files, toxicity, word_runs
-from .common import id_bucket, read_table
+from .common import id_bucket, prepare, read_table
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ship_package(spark)
+    prepare(spark)
     return read_table(spark, tables_dir, "documents")
 
 
@@ -58,7 +57,7 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page, by a labeller fitted on a sample of them."""
-    ship_package(spark)
+    prepare(spark)
     rows = read_table(spark, tables_dir, "pages")
     text = pages.main_text(F.col("html"), pages.fit_pages(rows))
     return rows.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
