@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm import contamination, jobs, languages, mixing, near_duplicates, token_files
-from reviewlake.llm.common import free_name, read_table, staged
+from reviewlake.llm.common import free_name, prepare, read_table, staged
 from reviewlake.sources.tables import new_run_dir
-from reviewlake.workers import ship_package
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -20,7 +19,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Where no document has both an id and a label there is nothing to learn from, and ``lang`` stays as it is.
     """
-    ship_package(spark)
+    prepare(spark)
     model = languages.fit_languages(docs.select("doc_id", "text", "lang"))
     if not model.families:
         return docs.where(languages.has_letter(F.col("text")))
@@ -34,7 +33,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
     Documents without an id belong to no class and all stay.
     """
-    ship_package(spark)
+    prepare(spark)
     classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
     heads = classes.where("doc_id = class_id").select("doc_id").distinct()
     return docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
@@ -42,7 +41,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark. One without an id is known by its text."""
-    ship_package(spark)
+    prepare(spark)
     key = free_name(docs, "key")
     keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), F.sha2("text", 256)))
     leaks = contamination.contaminated(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
@@ -56,7 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def token_file(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Writes the token file and returns each document's place in it."""
-    ship_package(spark)
+    prepare(spark)
     path = f"{new_run_dir(spark, 'corpus')}/tokens"
     token_files.write_token_file(docs, path, jobs.tokenizer_file())
     return token_files.read_token_file(spark, path)
