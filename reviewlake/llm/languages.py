@@ -29,7 +29,7 @@ FAMILIES = {
 }
 
 BUCKETS = 1 << 14
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _LETTER = re.compile(r"[^\W\d_]")  # and numbers such as ½, which are no letters
 _ASCII_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 

@@ -67,7 +67,7 @@ def shingles(hashes: np.ndarray, text: np.ndarray, n: int = 5, short: bool = Fal
     return found, owner
 
 
-def chunks(texts: Iterable[str | None], most: int = 1 << 20) -> Iterator[slice]:
+def chunks(texts: Iterable[str | None], most: int = 1 << 18) -> Iterator[slice]:
     """Slices of consecutive texts with about ``most`` characters each, one text at least."""
     begin = size = i = 0
     for i, t in enumerate(texts, 1):
