@@ -32,6 +32,9 @@ SEGMENT_TERMS = 1 << 21  # a segment ends with the document that passes this man
 QUERIES_AT_ONCE = 5000  # more queries are answered in several passes over the index
 STRETCH = 1 << 11  # documents read between two looks at the worst result kept
 RARE = 16  # a term is added up first if at most one in so many documents holds it
+# Segments are rows of many megabytes. Parquet usually looks at the size of what it holds after 100 rows,
+# and readers take up to 4096 rows of a row group at a time; so a group ends with the row that fills it.
+ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
 NO_ID = -(1 << 63)  # stands for a null document id, which sorts first
 
 INDEX_SCHEMA = "n_docs long, n_terms long, doc_ids array<long>, lengths array<int>, terms array<binary>, held_by array<int>, docs array<int>, counts array<int>"
@@ -79,7 +82,7 @@ def index_documents(docs: DataFrame, segment_terms: int = SEGMENT_TERMS) -> Data
     Every row is a document of its own, also if its id is null or comes again. A null text has no terms.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "text")
-    return staged(rows.mapInArrow(lambda batches: _segments(batches, segment_terms), INDEX_SCHEMA), "search")
+    return staged(rows.mapInArrow(lambda batches: _segments(batches, segment_terms), INDEX_SCHEMA), "search", **ROW_GROUPS)
 
 
 class _Best:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +157,10 @@ def test_search_over_nothing_finds_nothing(spark):
     index = search.index_documents(docs)
     assert search.search(index, items).count() == 0
     assert search.search(index, items.limit(0)).count() == 0
+
+
+def test_large_index_segments_are_not_held_together(spark):
+    docs = spark.range(4, numPartitions=1).select(F.col("id").alias("doc_id"), F.expr("array_join(transform(sequence(1, 200000), i -> hex(id * 200000 + i)), ' ')").alias("text"))
+    index = search.index_documents(docs, segment_terms=1)
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in index.inputFiles()]
+    assert [m.row_group(n).num_rows for m in files for n in range(m.num_row_groups)] == [1, 1, 1, 1]
