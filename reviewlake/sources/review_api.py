@@ -5,9 +5,9 @@ an optional ``start`` date. A run asks for pages 1, 2, ... and ends at the
 first empty page; a failed page (HTTP error, exception, malformed body) is
 retried, then either raises (``on_error="raise"``, the default) or ends the
 run there (``on_error="truncate"``). Pages within a run are fetched in order,
-so parallelism comes from running many requests at once: every request is an
-input partition of its own, and its pages reach Spark one by one as they
-arrive, so no task holds a whole run. Every response is returned as a
+so parallelism comes from running many requests at once: they are dealt out to
+a few tasks per core, a few requests to one task each. Pages reach Spark one by
+one as they arrive, so no task holds a whole run. Every response is returned as a
 landed-page row, including the one that ended the run, so landing and
 ingestion stay separate steps.
 
@@ -24,18 +24,19 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..schemas import PAGES_SCHEMA
 from ..workers import ship_package
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
+TASKS_PER_CORE = 4
 
 
 class Transport(Protocol):
@@ -109,58 +110,35 @@ def fetch_run(transport: Transport, request: dict, max_retries: int, backoff: fl
         return
 
 
-class _RequestPartition(InputPartition):
-    def __init__(self, request: dict):
-        self.request = request
-
-
-def _source(requests: list[dict], transport: Transport, max_retries: int, backoff: float, on_error: str) -> type[DataSource]:
-    """A data source whose partitions are ``requests``."""
-
-    class ReviewPages(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return "review_pages"
-
-        def schema(self):
-            return PAGES_SCHEMA
-
-        def reader(self, schema):
-            return Reader()
-
-    class Reader(DataSourceReader):
-        def partitions(self):
-            return [_RequestPartition(r) for r in requests]
-
-        def read(self, partition):
-            for page, status, body, at in fetch_run(transport, partition.request, max_retries, backoff, on_error):
-                row = {**partition.request, "page": page, "status": status, "body": body, "fetched_at": at}
-                yield pa.RecordBatch.from_pylist([row], to_arrow_schema(PAGES_SCHEMA))
-
-    return ReviewPages
-
-
 def read_review_api(
     requests: DataFrame,
     transport: Transport,
     max_retries: int = 2,
     backoff: float = 1.0,
     on_error: str = "raise",
+    deal_out: bool = True,
 ) -> DataFrame:
     """Fetch every request's pages; one landed-page row per response.
 
     ``requests`` has columns fetch_id, market, products and start (null for no bound), one row for
-    each run of the service, such as one per market and day.
+    each run of the service, such as one per market and day. They are dealt out evenly to a few tasks per
+    core; without ``deal_out`` they stay in the tasks and the order that they come in.
     """
     if on_error not in ("raise", "truncate"):
         raise ValueError("on_error must be 'raise' or 'truncate'")
     spark = requests.sparkSession
     ship_package(spark)
-    rows = [r.asDict() for r in requests.select("fetch_id", "market", "products", "start").collect()]
-    if not rows:
-        return spark.createDataFrame([], PAGES_SCHEMA)
-    spark.dataSource.register(_source(rows, transport, max_retries, backoff, on_error))
-    return spark.read.format("review_pages").load()
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for request in (r for batch in batches for r in batch.to_pylist()):
+            for page, status, body, at in fetch_run(transport, request, max_retries, backoff, on_error):
+                yield pa.RecordBatch.from_pylist([{**request, "page": page, "status": status, "body": body, "fetched_at": at}], pages_schema)
+
+    pages_schema = to_arrow_schema(PAGES_SCHEMA)
+    requests = requests.select("fetch_id", "market", "products", "start")
+    if deal_out:
+        requests = requests.repartitionByRange(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, *requests.columns)
+    return requests.mapInArrow(fetch, PAGES_SCHEMA)
 
 
 def requests_for_markets(starts: DataFrame, products: list[int], run_label: str) -> DataFrame:

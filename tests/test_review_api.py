@@ -116,3 +116,13 @@ def test_http_requests_carry_page_products_and_start(monkeypatch):
     assert transport.get({"products": "1", "start": None}, 2) == (503, "busy")
     assert seen[0] == ("https://reviews.example/v2/reviews?products=1%2C2&page=1&start=2024-05-04", "Bearer made-up-token")
     assert "start" not in seen[1][0] and "made-up-token" not in repr(transport)
+
+
+def test_many_requests_share_few_tasks_and_few_requests_get_one_each(spark):
+    names = [f"run-{n}" for n in range(300)]
+    t = FakeTransport({n: [(200, _body("x"))] for n in names})
+    out = read_review_api(_requests(spark, names), t)
+    assert out.rdd.getNumPartitions() < 300
+    assert sorted((r.fetch_id, r.page) for r in out.select("fetch_id", "page").collect()) == sorted((n, page) for n in names for page in (1, 2))
+    few = read_review_api(_requests(spark, names[:6]), t).select("fetch_id", F.spark_partition_id().alias("task")).distinct()
+    assert few.select("task").distinct().count() == 6
