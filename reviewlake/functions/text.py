@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def is_blank(c: Column) -> Column:
     """True when text is null, empty or only white space (Unicode aware)."""
-    return c.isNull() | (F.regexp_replace(c, r"[\s\p{Z}]+", "") == "")
+    return c.isNull() | ~F.rlike(c, F.lit(r"[^\s\p{Z}]"))
 
 
 def tokens(c: Column) -> Column:

@@ -92,12 +92,9 @@ class LexiconSentimentScorer:
 
     def score(self, texts: DataFrame) -> DataFrame:
         spark = texts.sparkSession
-        blank = is_blank(F.col("review"))
-        toks = texts.select(
-            *KEY,
-            blank.alias("blank"),
-            F.explode_outer(F.when(~blank, tokens(F.col("review")))).alias("token"),
-        )
+        # Split in a step of its own: what stands beside an explode is computed for every token.
+        words = texts.select(*KEY, is_blank(F.col("review")).alias("blank"), tokens(F.col("review")).alias("tokens"))
+        toks = words.select(*KEY, "blank", F.explode_outer("tokens").alias("token"))
         per_key = (
             toks.join(self._lexicon_frame(spark), "token", "left")
             .groupBy(*KEY)

@@ -99,3 +99,15 @@ def test_custom_scorer_runs_once_per_row(spark):
         .count()
     )
     assert counter.value == pending
+
+
+def above_explode(df) -> str:
+    """What the optimised plan computes for every exploded row."""
+    above, explode, _ = df._jdf.queryExecution().optimizedPlan().toString().partition("Generate explode")
+    assert explode
+    return above.lower()
+
+
+def test_reviews_are_not_searched_again_for_every_token(spark):
+    text = above_explode(jobs.score_sentiment(spark, tables("sf0.001")))
+    assert "regexp" not in text and "rlike" not in text, text
