@@ -19,18 +19,24 @@ def _erase_rows(store: TableStore, name: str, ids: DataFrame) -> DataFrame:
     return before.join(left.groupBy("market").agg(F.count(F.lit(1)).alias("kept")), "market", "left")
 
 
+def page_records(pages: DataFrame) -> DataFrame:
+    """``market, body_key, is_record, id`` of every record of the landed pages; a page without any gives one row."""
+    # Decoded in a step of its own: what stands beside an explode is computed for every record.
+    decoded = pages.select("market", F.sha2("body", 256).alias("body_key"), decode_body(F.col("body")).alias("records"))
+    records = decoded.select("market", "body_key", (F.size("records") > 0).alias("is_record"), "records")
+    records = records.select("market", "body_key", "is_record", F.explode_outer("records").alias("raw"))
+    return records.select("market", "body_key", "is_record", typed_record_columns(decode_record(F.col("raw")))[0])
+
+
 def _erase_records(store: TableStore, ids: DataFrame) -> DataFrame:
     pages = store.read("review_pages")
-    body_key = F.sha2("body", 256)
-    records = pages.select("market", body_key.alias("body_key"), F.explode_outer(decode_body(F.col("body"))).alias("raw"), F.size(decode_body(F.col("body"))).alias("n"))
-    records = records.select("market", "body_key", (F.col("n") > 0).alias("is_record"), typed_record_columns(decode_record(F.col("raw")))[0])
-    named = records.join(ids.withColumn("gone", F.lit(True)), "id", "left")
+    named = page_records(pages).join(ids.withColumn("gone", F.lit(True)), "id", "left")
+    named = named.checkpoint()  # the pages are decoded once for both uses
     counts = named.groupBy("market").agg(
         F.count(F.when(F.col("is_record"), 1)).alias("all"), F.count(F.when(F.col("is_record") & F.col("gone").isNull(), 1)).alias("kept")
     )
-    counts = counts.checkpoint()  # the pages are counted before they change
     erased = named.where("gone").groupBy("body_key").agg(F.collect_set("id").alias("erased_ids"))
-    kept = pages.withColumn("body_key", body_key).join(erased, "body_key", "left")
+    kept = pages.withColumn("body_key", F.sha2("body", 256)).join(erased, "body_key", "left")
 
     def without(raw, json):
         return F.when(F.array_contains("erased_ids", typed_record_columns(decode_record(raw))[0]), F.lit("{}")).otherwise(json)

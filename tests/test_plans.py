@@ -9,7 +9,7 @@ from reviewlake.functions.text import is_blank
 from reviewlake.operators import inference as infer
 from reviewlake.operators.merge import upsert
 from reviewlake.operators.sentiment import write_rejects
-from reviewlake.plans import enrich
+from reviewlake.plans import enrich, erase
 from reviewlake.plans.ingest import ingest_reviews
 
 from .conftest import tables
@@ -111,3 +111,8 @@ def above_explode(df) -> str:
 def test_reviews_are_not_searched_again_for_every_token(spark):
     text = above_explode(jobs.score_sentiment(spark, tables("sf0.001")))
     assert "regexp" not in text and "rlike" not in text, text
+
+
+def test_page_bodies_are_not_decoded_again_for_every_record(spark):
+    text = above_explode(erase.page_records(jobs.table(spark, tables("sf0.001"), "review_pages")))
+    assert "body#" not in text, text
