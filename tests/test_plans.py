@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewlake import jobs
@@ -108,8 +109,9 @@ def above_explode(df) -> str:
     return above.lower()
 
 
-def test_reviews_are_not_searched_again_for_every_token(spark):
-    text = above_explode(jobs.score_sentiment(spark, tables("sf0.001")))
+@pytest.mark.parametrize("job", [jobs.score_sentiment, jobs.scorer_agreement])
+def test_reviews_are_not_searched_again_for_every_token(spark, job):
+    text = above_explode(job(spark, tables("sf0.001")))
     assert "regexp" not in text and "rlike" not in text, text
 
 
