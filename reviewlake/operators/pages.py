@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import review_day
 from ..functions.json_fields import decode_body, decode_record, typed_record_columns
 from ..schemas import REVIEW_COLUMNS, REVIEW_FIELDS
+from ..sources.tables import dealt_out
 
 # Order of a record among all fetched records: later runs win, then later
 # pages, then later positions within a page.
@@ -26,7 +27,11 @@ RECORD_ORDER = ["run_started", "fetch_id", "page", "pos"]
 
 
 def decoded_pages(pages: DataFrame) -> DataFrame:
-    """Landed pages with their bodies decoded, for a job that stages them and reads the records more than once."""
+    """Landed pages with their bodies decoded, for a job that stages them and reads the records more than once.
+
+    Decoding costs far more than reading, so the pages are dealt out first.
+    """
+    pages = dealt_out(pages, "fetch_id", "page")
     return pages.withColumn("body_hash", F.xxhash64("body")).withColumn("raw_records", decode_body(F.col("body"))).drop("body")
 
 

@@ -9,6 +9,7 @@ from reviewlake import jobs
 from reviewlake.functions.text import is_blank
 from reviewlake.operators import inference as infer
 from reviewlake.operators.merge import upsert
+from reviewlake.operators.pages import decoded_pages
 from reviewlake.operators.sentiment import write_rejects
 from reviewlake.plans import enrich, erase
 from reviewlake.plans.ingest import ingest_reviews
@@ -118,3 +119,13 @@ def test_reviews_are_not_searched_again_for_every_token(spark, job):
 def test_page_bodies_are_not_decoded_again_for_every_record(spark):
     text = above_explode(erase.page_records(jobs.table(spark, tables("sf0.001"), "review_pages")))
     assert "body#" not in text, text
+
+
+def tasks_with_rows(df) -> int:
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def test_pages_of_one_row_group_are_decoded_by_many_tasks(spark):
+    pages = jobs.table(spark, tables("sf0.01"), "review_pages").coalesce(1)
+    assert tasks_with_rows(pages) == 1
+    assert tasks_with_rows(decoded_pages(pages)) > 4
\ No newline at end of file
