@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import decode_body, decode_record, replace_records, typed_record_columns
-from ..sources.tables import TableStore
+from ..sources.tables import TableStore, dealt_out
 
 KEYED_TABLES = ["reviews", "sentiment", "sentiment_staged", "topic_scores", "needs", "complaints"]
 
@@ -29,7 +29,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def _erase_records(store: TableStore, ids: DataFrame) -> DataFrame:
-    pages = store.read("review_pages")
+    pages = dealt_out(store.read("review_pages"), "fetch_id", "page")
     named = page_records(pages).join(ids.withColumn("gone", F.lit(True)), "id", "left")
     named = named.checkpoint()  # the pages are decoded once for both uses
     counts = named.groupBy("market").agg(

@@ -128,4 +128,10 @@ def tasks_with_rows(df) -> int:
 def test_pages_of_one_row_group_are_decoded_by_many_tasks(spark):
     pages = jobs.table(spark, tables("sf0.01"), "review_pages").coalesce(1)
     assert tasks_with_rows(pages) == 1
-    assert tasks_with_rows(decoded_pages(pages)) > 4
\ No newline at end of file
+    assert tasks_with_rows(decoded_pages(pages)) > 4
+
+
+def test_erasing_rewrites_the_pages_of_one_row_group_in_many_tasks(spark):
+    store, _ = jobs.run_store(spark, tables("sf0.01"), "erase_in_many_tasks")
+    erase.erase_reviews(store, store.read("reviews").where("deleted"))
+    assert len(store.read("review_pages").inputFiles()) > 4
\ No newline at end of file
