@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import KEY
+from ..sources.tables import dealt_out
 
 
 def _keys(df: DataFrame) -> DataFrame:
@@ -40,21 +41,19 @@ def enrichment_coverage(
 
 
 def orphan_enrichments(tables: dict[str, DataFrame], reviews: DataFrame) -> DataFrame:
-    """Score rows (non-null id) whose (market, id) has no review, per source table."""
-    review_keys = _keys(reviews)
-    parts = []
-    for name, df in tables.items():
-        parts.append(
-            df.where(F.col("id").isNotNull())
-            .groupBy(*KEY)
-            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-            .join(review_keys, KEY, "left_anti")
-            .select(F.lit(name).alias("source_table"), "market", "id", "rows")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Score rows (non-null id) whose (market, id) has no review, per source table.
+
+    The rows of all tables are counted in one aggregation by key, so a task holds its share of the keys
+    once and sorts or joins nothing.
+    """
+    rows = reviews.where(F.col("id").isNotNull() & F.col("market").isNotNull()).select(*KEY, F.lit(-1).alias("source"))
+    for i, df in enumerate(tables.values()):
+        rows = rows.unionByName(df.where(F.col("id").isNotNull()).select(*KEY, F.lit(i).alias("source")))
+    sources = [F.count_if(F.col("source") == i).alias(f"rows_{i}") for i in range(len(tables))]
+    counts = dealt_out(rows, *KEY).groupBy(*KEY).agg(F.count_if(F.col("source") == -1).alias("reviews"), *sources)
+    found = F.array(*[F.struct(F.lit(name).alias("source_table"), F.col(f"rows_{i}").alias("rows")) for i, name in enumerate(tables)])
+    orphans = counts.where("reviews = 0").select(*KEY, F.explode(found).alias("s")).where("s.rows > 0")
+    return orphans.select("s.source_table", "market", "id", "s.rows")
 
 
 def duplicate_keys_report(tables: dict[str, DataFrame]) -> DataFrame:

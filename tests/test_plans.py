@@ -134,4 +134,9 @@ def test_pages_of_one_row_group_are_decoded_by_many_tasks(spark):
 def test_erasing_rewrites_the_pages_of_one_row_group_in_many_tasks(spark):
     store, _ = jobs.run_store(spark, tables("sf0.01"), "erase_in_many_tasks")
     erase.erase_reviews(store, store.read("reviews").where("deleted"))
-    assert len(store.read("review_pages").inputFiles()) > 4
\ No newline at end of file
+    assert len(store.read("review_pages").inputFiles()) > 4
+
+
+def test_orphans_are_found_without_sorts_and_joins(spark):
+    text = plan_text(jobs.orphan_enrichments(spark, tables("sf0.001")))
+    assert "Join" not in text and "Sort" not in text, text
