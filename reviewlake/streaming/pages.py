@@ -8,8 +8,8 @@ lives in versioned tables of a :class:`~reviewlake.sources.tables.TableStore`:
 
 * ``landed_pages``: every page seen so far, one folder per micro-batch id,
   rewritten whole when a batch is replayed, so a replay adds nothing;
-* ``key_winners``: per (market, id), the record fetched last so far and its
-  fetch order (run start, fetch id, page, position).
+* ``key_winners``: per (market, id), the date of the record fetched last so far
+  and its fetch order (run start, fetch id, page, position), but no text.
 
 For each batch the job recomputes the counted pages of the runs the batch
 touched (a run may span batches, and a late page can fill a gap), picks each
@@ -33,10 +33,12 @@ from pyspark.sql import functions as F
 from ..functions.dates import review_day
 from ..operators import pages as pg
 from ..operators.merge import upsert
+from ..plans.staging import stage
 from ..schemas import KEY, PAGES_SCHEMA, REVIEW_COLUMNS
-from ..sources.tables import TableStore
+from ..sources.tables import TableStore, new_run_dir
 
 ORDER_COL = "fetch_order"
+WINNER_COLUMNS = [*KEY, "date", ORDER_COL]
 
 
 def read_page_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -102,7 +104,7 @@ class PageStreamState:
     def changed_winners(self, batch: DataFrame) -> DataFrame:
         """Records of the batch's runs that beat the stored winner of their key."""
         runs = batch.select("fetch_id").distinct()
-        pages = self.landed_for_runs(runs)
+        pages = stage(pg.decoded_pages(self.landed_for_runs(runs)), f"{new_run_dir(self.spark, 'pages')}/decoded")
         candidates = pg.latest_records(pg.fetched_records(pages)).withColumnRenamed("order", ORDER_COL)
         stored = self.winners()
         if stored is None:
@@ -115,8 +117,11 @@ class PageStreamState:
         )
 
     def save_winners(self, changed: DataFrame) -> DataFrame:
-        stored = self.winners()
-        new = changed if stored is None else upsert(stored, changed, KEY, stage_source=False)
+        """Replace the stored winners of the changed keys, each of which stands there once."""
+        stored, new = self.winners(), changed.select(*WINNER_COLUMNS)
+        if stored is not None:
+            kept = stored.select(*WINNER_COLUMNS).join(new.select(*KEY), KEY, "left_anti")
+            new = kept.unionByName(new.where(F.col("market").isNotNull()))
         return self.store.write(new, "key_winners")
 
 

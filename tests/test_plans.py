@@ -13,6 +13,8 @@ from reviewlake.operators.pages import decoded_pages
 from reviewlake.operators.sentiment import write_rejects
 from reviewlake.plans import enrich, erase
 from reviewlake.plans.ingest import ingest_reviews
+from reviewlake.plans.staging import stage
+from reviewlake.streaming import pages as page_stream
 
 from .conftest import tables
 
@@ -137,6 +139,16 @@ def test_erasing_rewrites_the_pages_of_one_row_group_in_many_tasks(spark):
     assert len(store.read("review_pages").inputFiles()) > 4
 
 
+def test_a_batch_of_streamed_pages_is_decoded_once(spark, scratch, monkeypatch):
+    """What is decoded once is staged without its bodies."""
+    staged = []
+    monkeypatch.setattr(page_stream, "stage", lambda df, path: staged.append(df.columns) or stage(df, path), raising=False)
+    store, _ = jobs.run_store(spark, tables("sf0.001"), "stream_decode_once")
+    page_stream.PageStreamJob(store, scratch).process_batch(jobs.table(spark, tables("sf0.001"), "review_pages"), 0)
+    assert len(staged) == 1 and "raw_records" in staged[0] and "body" not in staged[0]
+    assert store.read("key_winners").columns == ["market", "id", "date", "fetch_order"]
+
+
 def test_orphans_are_found_without_sorts_and_joins(spark):
     text = plan_text(jobs.orphan_enrichments(spark, tables("sf0.001")))
     assert "Join" not in text and "Sort" not in text, text
