@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.text import is_blank, tokens
 from ..plans.staging import stage
 from ..schemas import KEY
+from ..sources.tables import dealt_out
 
 BLANK_TEXT_ERROR = "blank text: nothing to score"
 
@@ -75,7 +76,7 @@ class LexiconSentimentScorer:
 
     Both are 0 when no word of the text is in the lexicon. Tokens are
     lower-cased runs of letters. Runs entirely as native Spark operators in
-    one pass: the tokens are exploded, joined to the lexicon and
+    one pass: the tokens that the lexicon holds are exploded, joined to it and
     summed per key; the input is already partitioned by key, so the sum needs
     no shuffle.
     """
@@ -93,7 +94,9 @@ class LexiconSentimentScorer:
     def score(self, texts: DataFrame) -> DataFrame:
         spark = texts.sparkSession
         # Split in a step of its own: what stands beside an explode is computed for every token.
-        words = texts.select(*KEY, is_blank(F.col("review")).alias("blank"), tokens(F.col("review")).alias("tokens"))
+        # Most words carry no weight and are left out there, before each becomes a row with its key.
+        weighted = F.filter(tokens(F.col("review")), lambda t: t.isin(list(self.lexicon)))
+        words = texts.select(*KEY, is_blank(F.col("review")).alias("blank"), weighted.alias("tokens"))
         toks = words.select(*KEY, "blank", F.explode_outer("tokens").alias("token"))
         per_key = (
             toks.join(self._lexicon_frame(spark), "token", "left")
@@ -121,9 +124,10 @@ def review_texts(reviews: DataFrame) -> DataFrame:
 
     A key stored with several texts uses the smallest non-blank one, so a
     key with any scorable text is scored; all-blank keys keep a blank text.
+    The rows are dealt out by key first, since a text is costly to look through.
     """
     return (
-        reviews.where(F.col("id").isNotNull())
+        dealt_out(reviews.where(F.col("id").isNotNull()).select(*KEY, "review"), *KEY)
         .groupBy(*KEY)
         .agg(
             F.coalesce(

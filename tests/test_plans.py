@@ -10,7 +10,7 @@ from reviewlake.functions.text import is_blank
 from reviewlake.operators import inference as infer
 from reviewlake.operators.merge import upsert
 from reviewlake.operators.pages import decoded_pages
-from reviewlake.operators.sentiment import write_rejects
+from reviewlake.operators.sentiment import review_texts, write_rejects
 from reviewlake.plans import enrich, erase
 from reviewlake.plans.ingest import ingest_reviews
 from reviewlake.plans.staging import stage
@@ -152,3 +152,8 @@ def test_a_batch_of_streamed_pages_is_decoded_once(spark, scratch, monkeypatch):
 def test_orphans_are_found_without_sorts_and_joins(spark):
     text = plan_text(jobs.orphan_enrichments(spark, tables("sf0.001")))
     assert "Join" not in text and "Sort" not in text, text
+
+
+def test_reviews_of_one_row_group_are_scored_by_many_tasks(spark):
+    reviews = jobs.table(spark, tables("sf0.01"), "reviews").coalesce(1)
+    assert tasks_with_rows(review_texts(reviews)) > 4
