@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import review_day
 from ..functions.text import is_blank
+from ..plans.staging import stage
 from ..schemas import KEY
+from ..sources.tables import new_run_dir
+from .sentiment import review_texts
 
 TOKEN_GAPS = r"[^\p{L}\p{N}]+"
+STOP_WORD_LANGUAGES = ["english", "german", "french", "spanish", "portuguese"]
 
 
 def _usable(reviews: DataFrame) -> DataFrame:
@@ -83,31 +87,17 @@ def discover_topic_labels(reviews: DataFrame, k: int = 12, top_terms: int = 5, b
     words of a theme are then ranked by how many of its reviews hold them, times their rarity.
     Output: theme, reviews, top_terms (array), suggested_label (top two terms).
     """
-    texts = (
-        reviews.where(F.col("id").isNotNull() & ~is_blank(F.col("review")))
-        .groupBy(*KEY)
-        .agg(F.min("review").alias("review"))
-    )
-    tok = RegexTokenizer(inputCol="review", outputCol="tokens", pattern=TOKEN_GAPS, toLowercase=True)
-    stop = StopWordsRemover(inputCol="tokens", outputCol="words")
-    stop.setStopWords(
-        StopWordsRemover.loadDefaultStopWords("english")
-        + StopWordsRemover.loadDefaultStopWords("german")
-        + StopWordsRemover.loadDefaultStopWords("french")
-        + StopWordsRemover.loadDefaultStopWords("spanish")
-        + StopWordsRemover.loadDefaultStopWords("portuguese")
-    )
+    texts = review_texts(reviews).where(~is_blank(F.col("review")))
+    stop = {w.lower() for language in STOP_WORD_LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(language)}
+    telling = F.filter(F.split(F.lower("review"), TOKEN_GAPS), lambda w: (w != "") & ~w.isin(sorted(stop)))
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=buckets)
     idf = IDF(inputCol="tf", outputCol="tfidf")
     norm = Normalizer(inputCol="tfidf", outputCol="features")
     km = KMeans(featuresCol="features", k=k, seed=seed, maxIter=30)
-    words = tf.transform(stop.transform(tok.transform(texts))).select("words", "tf").persist(StorageLevel.MEMORY_AND_DISK)
-    feats = Pipeline(stages=[idf, norm]).fit(words).transform(words).select("words", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        themed = km.fit(feats).transform(feats).select(F.col("prediction").cast("int").alias("theme"), F.array_distinct("words").alias("words"))
-    finally:
-        feats.unpersist()
-        words.unpersist()
+    words = stage(tf.transform(texts.select(telling.alias("words"))), f"{new_run_dir(reviews.sparkSession, 'themes')}/words")
+    # Not persisted here: the clustering then keeps the vectors themselves in memory, ready for each of its passes.
+    feats = Pipeline(stages=[idf, norm]).fit(words).transform(words)
+    themed = km.fit(feats.select("features")).transform(feats).select(F.col("prediction").cast("int").alias("theme"), F.array_distinct("words").alias("words"))
     sizes = themed.groupBy("theme").agg(F.count(F.lit(1)).cast("bigint").alias("reviews"))
     counts = themed.select("theme", F.explode("words").alias("word")).where("word != ''").groupBy("theme", "word").agg(F.count(F.lit(1)).alias("n"))
     found = counts.groupBy("word").agg(F.sum("n").alias("df"))

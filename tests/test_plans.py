@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake import jobs
 from reviewlake.functions.text import is_blank
 from reviewlake.operators import inference as infer
+from reviewlake.operators import learning
 from reviewlake.operators.merge import upsert
 from reviewlake.operators.pages import decoded_pages
 from reviewlake.operators.sentiment import review_texts, write_rejects
@@ -157,3 +158,10 @@ def test_orphans_are_found_without_sorts_and_joins(spark):
 def test_reviews_of_one_row_group_are_scored_by_many_tasks(spark):
     reviews = jobs.table(spark, tables("sf0.01"), "reviews").coalesce(1)
     assert tasks_with_rows(review_texts(reviews)) > 4
+
+
+def test_themes_split_the_reviews_of_one_row_group_in_many_tasks(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(learning, "stage", lambda df, path: tasks.append(tasks_with_rows(df)) or stage(df, path), raising=False)
+    learning.discover_topic_labels(jobs.table(spark, tables("sf0.01"), "reviews").coalesce(1), k=2)
+    assert len(tasks) == 1 and tasks[0] > 4
