@@ -12,6 +12,7 @@ from reviewlake.operators import learning
 from reviewlake.operators.merge import upsert
 from reviewlake.operators.pages import decoded_pages
 from reviewlake.operators.sentiment import review_texts, write_rejects
+from reviewlake.operators.similarity import near_duplicate_reviews
 from reviewlake.plans import enrich, erase
 from reviewlake.plans.ingest import ingest_reviews
 from reviewlake.plans.staging import stage
@@ -165,3 +166,9 @@ def test_themes_split_the_reviews_of_one_row_group_in_many_tasks(spark, monkeypa
     monkeypatch.setattr(learning, "stage", lambda df, path: tasks.append(tasks_with_rows(df)) or stage(df, path), raising=False)
     learning.discover_topic_labels(jobs.table(spark, tables("sf0.01"), "reviews").coalesce(1), k=2)
     assert len(tasks) == 1 and tasks[0] > 4
+
+
+def test_pairs_of_copies_are_not_shuffled(spark):
+    """There can be far more pairs than reviews."""
+    last_steps = plan_text(near_duplicate_reviews(jobs.table(spark, tables("sf0.01"), "reviews"))).partition("Join")[0]
+    assert "Exchange" not in last_steps and "Aggregate" not in last_steps, last_steps
