@@ -144,7 +144,7 @@ def enrich_new_keys(
     stages its scores under ``run_dir`` before merging, so it is safe to
     repeat: a repeated run adds no rows.
     """
-    reviews = store.read("reviews").join(keys, KEY, "left_semi")
+    reviews = stage(store.read("reviews").join(keys, KEY, "left_semi").select(*KEY, "review"), f"{run_dir}/reviews")
     sentiment = store.read("sentiment")
     pending = pending_reviews(reviews.where(F.col("id").isNotNull()), sentiment, KEY)
     attempts = stage(score_sentiment(pending, sentiment_scorer), f"{run_dir}/sentiment_attempts")

@@ -14,7 +14,8 @@ lives in versioned tables of a :class:`~reviewlake.sources.tables.TableStore`:
 For each batch the job recomputes the counted pages of the runs the batch
 touched (a run may span batches, and a late page can fill a gap), picks each
 key's last record, and keeps only records that beat the stored winner. Those
-are merged into the outputs. Nothing is dropped for lateness: there is no
+are merged into the outputs: a batch writes only the reviews it changes, and the
+whole table is rewritten once, when everything landed is processed. Nothing is dropped for lateness: there is no
 event-time watermark, since an old review may be edited at any time.
 
 Every write goes to a new table version and the winner state is written
@@ -32,7 +33,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import review_day
 from ..operators import pages as pg
-from ..operators.merge import upsert
 from ..plans.staging import stage
 from ..schemas import KEY, PAGES_SCHEMA, REVIEW_COLUMNS
 from ..sources.tables import TableStore, new_run_dir
@@ -148,17 +148,14 @@ class PageStreamJob:
         self.on_inserted = on_inserted
         self.on_changed = on_changed
 
-    def merge_reviews(self, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Upsert the changed winners into ``reviews``; returns the keys newly inserted."""
-        before = self.store.read("reviews")
-        source = changed.select(*REVIEW_COLUMNS)
+    def merge_reviews(self, changed: DataFrame, batch_id: int) -> DataFrame | None:
+        """Upsert the changed winners into ``reviews``; returns the keys newly inserted if anything asks for them."""
         # Once merged, new keys look like old ones, so a replay must find the list made before.
         keys = f"batch_inserted/{int(batch_id)}"
-        if not self.store.has(keys):
-            self.store.write(source.select(*KEY).join(before.select(*KEY), KEY, "left_anti"), keys)
-        merged = upsert(before, source, KEY, stage_source=False)
-        self.store.write(merged.select(*REVIEW_COLUMNS), "reviews", partition_by=["market"])
-        return self.store.read(keys)
+        if self.on_inserted is not None and not self.store.has(keys):
+            self.store.write(changed.select(*KEY).join(self.store.read("reviews").select(*KEY), KEY, "left_anti"), keys)
+        self.store.merge(changed.select(*REVIEW_COLUMNS), "reviews")
+        return self.store.read(keys) if self.on_inserted is not None else None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.state.record_landing(batch, batch_id)
@@ -169,7 +166,7 @@ class PageStreamJob:
         previous = self.state.winners()
         if self.maintain_reviews:
             inserted = self.merge_reviews(changed, batch_id)
-            if self.on_inserted is not None and not inserted.isEmpty():
+            if inserted is not None and not inserted.isEmpty():
                 self.on_inserted(self.store, inserted, batch_id)
         if self.on_changed is not None:
             self.on_changed(self.store, changed, previous, batch_id)
@@ -191,7 +188,7 @@ class PageStreamJob:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-        return self.store.read("reviews")
+        return self.store.fold("reviews", partition_by=["market"]) if self.maintain_reviews else self.store.read("reviews")
 
 
 def daily_counts_updater(table: str = "daily_review_counts"):

@@ -16,6 +16,7 @@ from reviewlake.operators.similarity import near_duplicate_reviews
 from reviewlake.plans import enrich, erase
 from reviewlake.plans.ingest import ingest_reviews
 from reviewlake.plans.staging import stage
+from reviewlake.schemas import REVIEW_COLUMNS
 from reviewlake.streaming import pages as page_stream
 
 from .conftest import tables
@@ -172,3 +173,19 @@ def test_pairs_of_copies_are_not_shuffled(spark):
     """There can be far more pairs than reviews."""
     last_steps = plan_text(near_duplicate_reviews(jobs.table(spark, tables("sf0.01"), "reviews"))).partition("Join")[0]
     assert "Exchange" not in last_steps and "Aggregate" not in last_steps, last_steps
+
+
+def test_a_streamed_batch_writes_only_the_reviews_it_changes(spark, scratch):
+    """The stored table is rewritten once all landed pages are processed, and reads the same before."""
+    store, _ = jobs.run_store(spark, tables("sf0.001"), "stream_small_writes")
+    pages = jobs.table(spark, tables("sf0.001"), "review_pages")
+    job = page_stream.PageStreamJob(store, scratch)
+    job.process_batch(pages.where("fetched_at < '2024-12-15'"), 0)
+    job.process_batch(pages.where("fetched_at >= '2024-12-15' or fetched_at is null"), 1)
+    assert store.current_version("reviews") is None
+    expected = sorted(map(str, jobs.ingest_reviews(spark, tables("sf0.001")).collect()))
+    assert sorted(map(str, store.read("reviews").select(*REVIEW_COLUMNS).collect())) == expected
+    folded = store.fold("reviews", partition_by=["market"])
+    assert store.current_version("reviews") == 1
+    assert sorted(map(str, folded.select(*REVIEW_COLUMNS).collect())) == expected
+    assert len(store.earlier_paths("reviews")) == 1
