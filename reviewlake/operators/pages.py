@@ -35,6 +35,15 @@ def decoded_pages(pages: DataFrame) -> DataFrame:
     return pages.withColumn("body_hash", F.xxhash64("body")).withColumn("raw_records", decode_body(F.col("body"))).drop("body")
 
 
+def only_fields(pages: DataFrame, fields: list[str]) -> DataFrame:
+    """Decoded pages whose records keep only ``fields``, for jobs that need no texts."""
+    def cut(raw: Column) -> Column:
+        record = decode_record(raw)
+        return F.to_json(F.struct(*[record[f"~{name}"].alias(f"~{name}") for name in fields]))
+
+    return pages.withColumn("raw_records", F.transform("raw_records", cut))
+
+
 def _body_columns(pages: DataFrame) -> tuple[Column, Column]:
     """Hash and raw records of each body, taken from :func:`decoded_pages` where it ran before."""
     if "raw_records" in pages.columns:
@@ -216,14 +225,14 @@ def flatten_review_pages(pages: DataFrame) -> DataFrame:
     return fetched_records(pages).select("fetch_id", "market", "page", "pos", *REVIEW_FIELDS)
 
 
-def latest_records(records: DataFrame) -> DataFrame:
-    """One record per (market, id): the one fetched last (latest run, page, position).
+def latest_records(records: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One record per (market, id): the one fetched last (latest run, page, position), with all or some ``fields``.
 
     A per-key ``max_by`` aggregation: partial aggregation collapses repeats of
     a hot key map-side before the shuffle.
     """
     order = F.struct(*[F.col(c) for c in RECORD_ORDER])
-    values = F.struct(*[F.col(c) for c in REVIEW_FIELDS[1:]] + [order.alias("order")])
+    values = F.struct(*[F.col(c) for c in fields or REVIEW_FIELDS[1:]] + [order.alias("order")])
     return (
         records.where(has_id(F.col("id")))
         .groupBy("market", "id")

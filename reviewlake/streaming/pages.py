@@ -101,11 +101,14 @@ class PageStreamState:
     def winners(self) -> DataFrame | None:
         return self.store.read("key_winners") if self.store.has("key_winners") else None
 
-    def changed_winners(self, batch: DataFrame) -> DataFrame:
-        """Records of the batch's runs that beat the stored winner of their key."""
+    def changed_winners(self, batch: DataFrame, texts: bool = True) -> DataFrame:
+        """Records of the batch's runs that beat the stored winner of their key; without ``texts`` only their dates."""
         runs = batch.select("fetch_id").distinct()
-        pages = stage(pg.decoded_pages(self.landed_for_runs(runs)), f"{new_run_dir(self.spark, 'pages')}/decoded")
-        candidates = pg.latest_records(pg.fetched_records(pages)).withColumnRenamed("order", ORDER_COL)
+        pages = pg.decoded_pages(self.landed_for_runs(runs))
+        if not texts:
+            pages = pg.only_fields(pages, ["id", "date"])
+        pages = stage(pages, f"{new_run_dir(self.spark, 'pages')}/decoded")
+        candidates = pg.latest_records(pg.fetched_records(pages), None if texts else ["date"]).withColumnRenamed("order", ORDER_COL)
         stored = self.winners()
         if stored is None:
             return candidates
@@ -131,7 +134,8 @@ class PageStreamJob:
     ``on_inserted`` (optional) receives the store and the keys a batch
     inserted into ``reviews``, after the merge; the standard use enriches
     them (sentiment, topics). ``on_changed`` receives the store and the
-    changed winners (with their previous winner's day) for derived state.
+    changed winners (with their previous winner's day) for derived state;
+    if no reviews are maintained, these hold keys and dates only.
     """
 
     def __init__(
@@ -159,7 +163,7 @@ class PageStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.state.record_landing(batch, batch_id)
-        changed = self.state.changed_winners(batch)
+        changed = self.state.changed_winners(batch, texts=self.maintain_reviews)
         changed = self.store.write(changed, "batch_changes")
         if changed.isEmpty():
             return

@@ -10,7 +10,7 @@ from reviewlake.functions.text import is_blank
 from reviewlake.operators import inference as infer
 from reviewlake.operators import learning
 from reviewlake.operators.merge import upsert
-from reviewlake.operators.pages import decoded_pages
+from reviewlake.operators.pages import decoded_pages, latest_records
 from reviewlake.operators.sentiment import review_texts, write_rejects
 from reviewlake.operators.similarity import near_duplicate_reviews
 from reviewlake.plans import enrich, erase
@@ -189,3 +189,13 @@ def test_a_streamed_batch_writes_only_the_reviews_it_changes(spark, scratch):
     assert store.current_version("reviews") == 1
     assert sorted(map(str, folded.select(*REVIEW_COLUMNS).collect())) == expected
     assert len(store.earlier_paths("reviews")) == 1
+
+
+def test_a_stream_that_counts_reviews_keeps_no_texts(spark, scratch):
+    store, _ = jobs.run_store(spark, tables("sf0.001"), "stream_counts_without_texts")
+    pages = jobs.table(spark, tables("sf0.001"), "review_pages")
+    page_stream.PageStreamJob(store, scratch, maintain_reviews=False).process_batch(pages, 0)
+    changes = store.read("batch_changes")
+    assert changes.columns == ["market", "id", "date", "fetch_order"]
+    winners = latest_records(jobs.fetched_records(spark, tables("sf0.001"))).select("market", "id", "date")
+    assert sorted(map(str, changes.drop("fetch_order").collect())) == sorted(map(str, winners.collect()))
